@@ -22,6 +22,19 @@ def table_path(root: str, name: str) -> str:
     return single
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path for a file stream over landing table ``name``.
+
+    A landing folder ``<root>/<name>`` is streamed as it grows; a single
+    ``<name>.parquet`` file is addressed through a glob, since the file
+    stream source lists folders and patterns, not single files.
+    """
+    folder = os.path.join(root, name)
+    if os.path.isdir(folder):
+        return folder
+    return os.path.join(root, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read landing table ``name`` from ``root`` with its explicit schema."""
     return spark.read.schema(schemas.LANDING[name]).parquet(table_path(root, name))
