@@ -167,3 +167,57 @@ def delivery_lag(heads: DataFrame) -> DataFrame:
             F.count_if(F.col("lag") > 60).alias("late"),
         )
     )
+
+
+def canonical_chain_walk(heads: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Follow parent links back from each chain's highest delivered block.
+
+    One node per distinct (chain, hash).  The walk is computed by pointer
+    doubling instead of one join per step: ``jump[k]`` maps a node to its
+    ancestor ``2**k`` links up (a self-join of ``jump[k-1]``), and the path
+    known after round ``k`` (depths ``0 .. 2**k - 1``) is extended by
+    applying ``jump[k]`` to all of it.  A chain of length ``L`` takes
+    ``log2(L)`` rounds of joins; each round cuts its lineage with
+    ``checkpoint()``.  A node already on the path is not added again, so a
+    malformed cycle of parent links ends the walk too.
+    """
+    nodes = (
+        heads.groupBy("chain_id", "hash")
+        .agg(F.max_by(F.struct("number", "parent_hash", "seq"), "seq").alias("n"))
+        .select("chain_id", "hash", "n.number", "n.parent_hash", "n.seq")
+    )
+    start = (
+        nodes.groupBy("chain_id")
+        .agg(F.max_by("hash", F.struct("number", "seq")).alias("hash"))
+        .select("chain_id", "hash", F.lit(0).cast("bigint").alias("depth"))
+    )
+    parents = nodes.select("chain_id", F.col("hash").alias("parent_hash"), F.col("hash").alias("up"))
+    jump = nodes.select("chain_id", "hash", "parent_hash").join(parents, ["chain_id", "parent_hash"]).select(
+        "chain_id", "hash", "up"
+    ).checkpoint(eager=True)
+    path = start.checkpoint(eager=True)
+    step = 1
+    for _ in range(max_rounds):
+        hop = (
+            path.join(jump, ["chain_id", "hash"])
+            .select("chain_id", F.col("up").alias("hash"), (F.col("depth") + step).alias("depth"))
+        )
+        new = hop.join(path.select("chain_id", "hash"), ["chain_id", "hash"], "left_anti").checkpoint(eager=True)
+        if new.isEmpty():
+            break
+        path = path.unionByName(new).checkpoint(eager=True)
+        j = jump.alias("a").join(
+            jump.alias("b"), (F.col("a.chain_id") == F.col("b.chain_id")) & (F.col("a.up") == F.col("b.hash"))
+        )
+        jump = j.select(F.col("a.chain_id").alias("chain_id"), F.col("a.hash").alias("hash"), F.col("b.up").alias("up"))
+        jump = jump.checkpoint(eager=True)
+        step *= 2
+    walked = path.join(nodes.select("chain_id", "hash", "number"), ["chain_id", "hash"])
+    ends = walked.groupBy("chain_id").agg(F.max_by("number", "depth").alias("end_number"))
+    return walked.join(ends, "chain_id").select(
+        "chain_id",
+        "number",
+        "hash",
+        "depth",
+        (F.col("end_number") == 0).alias("reaches_genesis"),
+    )

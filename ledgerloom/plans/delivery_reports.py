@@ -194,3 +194,8 @@ def contiguous_prefix(spark: SparkSession, root: str) -> DataFrame:
 def standalone_index(spark: SparkSession, root: str) -> DataFrame:
     """The validated delivery index itself (keys, header fields and verdicts)."""
     return valid_heads(delivery_index(_bundles(spark, root)))
+
+
+def canonical_chain_walk(spark: SparkSession, root: str) -> DataFrame:
+    """The chain of parent links from each chain's highest valid delivery, with depth."""
+    return chain.canonical_chain_walk(_index(spark, root).valid)
