@@ -8,49 +8,7 @@ change log and kept blocks must equal the simulation's.
 import random
 
 from ledgerloom.operators import sequencing
-
-
-def simulate(deliveries, checkpoint):
-    """Replay (seq, number, hash, parent) deliveries in seq order; return (changes, kept)."""
-    tip = checkpoint
-    accepted = {}
-    waiting = []
-    changes = []
-    seen = set()
-    for seq, number, h, parent in sorted(deliveries):
-        if seq in seen:
-            continue
-        seen.add(seq)
-        if checkpoint is not None and number <= checkpoint[0]:
-            continue
-        if tip is not None and h == tip[1]:
-            continue
-        if tip is not None and number <= tip[0]:
-            for k in [k for k in accepted if k >= number]:
-                del accepted[k]
-            if number - 1 in accepted:
-                tip = (number - 1, accepted[number - 1])
-            elif checkpoint is not None and checkpoint[0] == number - 1:
-                tip = checkpoint
-            else:
-                tip = None
-            changes.append(("reorg", seq, number, None, tip[1] if tip else None))
-        waiting.append((seq, number, h, parent))
-        while True:
-            want = tip[0] + 1 if tip else 0
-            here = [w for w in waiting if w[1] == want]
-            if not here:
-                break
-            w = max(here)
-            waiting.remove(w)
-            if tip is None or w[3] == tip[1]:
-                tip = (want, w[2])
-                accepted[want] = w[2]
-                changes.append(("block", w[0], want, w[2], w[3]))
-                waiting = [x for x in waiting if x[1] > want]
-            else:
-                changes.append(("reject", w[0], want, w[2], w[3]))
-    return changes, accepted
+from reference_model import simulate
 
 
 def random_chain(rng, chain_id):
