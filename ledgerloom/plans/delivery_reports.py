@@ -14,7 +14,6 @@ from ledgerloom.functions import hex as hx
 from ledgerloom.operators import chain, extract, heads, validate
 from ledgerloom.plans.indexing import ChainIndex, delivery_index, valid_heads
 from ledgerloom.session import checkpoint_root
-from ledgerloom.sources import assemble as assemble_mod
 from ledgerloom.sources import scans
 from ledgerloom.sources.landing import read_table
 
@@ -43,27 +42,6 @@ def scan_traces(spark: SparkSession, root: str, lo: int | None = None, hi: int |
     return scans.scan_traces(_bundles(spark, root), lo, hi)
 
 
-def assemble_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Split deliveries into the three responses of a fetch and join them back into bundles."""
-    b = _bundles(spark, root)
-    bundles = assemble_mod.assemble_bundles(*assemble_mod.split_responses(b))
-    return bundles.select(
-        "chain_id",
-        "seq",
-        "number",
-        "received_at",
-        "block_error",
-        "receipts_error",
-        "traces_error",
-        "has_block",
-        "has_receipts",
-        "has_traces",
-        F.size("block.transactions").cast("int").alias("transactions"),
-        F.size("receipts").cast("int").alias("receipts"),
-        F.size("traces").cast("int").alias("traces"),
-    )
-
-
 def validate_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Failing deliveries with the first failed check and a reason."""
     ix = _index(spark, root)

@@ -16,15 +16,6 @@ from pyspark.sql import functions as F
 KEYS = ["chain_id", "seq", "number"]
 
 
-def split_responses(bundles: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three response tables of landed bundles (as a node's three replies would land)."""
-    b = bundles.dropDuplicates(["chain_id", "seq"])
-    blocks = b.select(*KEYS, "received_at", F.col("block_error").alias("error"), F.col("block").alias("result"))
-    receipts = b.select(*KEYS, F.col("receipts_error").alias("error"), F.col("receipts").alias("result"))
-    traces = b.select(*KEYS, F.col("traces_error").alias("error"), F.col("traces").alias("result"))
-    return blocks, receipts, traces
-
-
 def assemble_bundles(blocks: DataFrame, receipts: DataFrame, traces: DataFrame) -> DataFrame:
     """One bundle per fetch from the three response tables; absent parts stay null."""
     b = blocks.select(*KEYS, "received_at", F.col("error").alias("block_error"), F.col("result").alias("block"))
@@ -47,3 +38,22 @@ def assemble_bundles(blocks: DataFrame, receipts: DataFrame, traces: DataFrame)
             "traces",
         )
     )
+
+
+def bundle_summary(bundles: DataFrame) -> DataFrame:
+    """Keys, error texts, part flags and part sizes of assembled bundles."""
+    return bundles.select(
+        "chain_id",
+        "seq",
+        "number",
+        "received_at",
+        "block_error",
+        "receipts_error",
+        "traces_error",
+        "has_block",
+        "has_receipts",
+        "has_traces",
+        F.size("block.transactions").cast("int").alias("transactions"),
+        F.size("receipts").cast("int").alias("receipts"),
+        F.size("traces").cast("int").alias("traces"),
+    )
