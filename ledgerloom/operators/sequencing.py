@@ -85,22 +85,62 @@ class _Bits:
         return i // 8 < len(self.data) and bool(self.data[i // 8] >> (i % 8) & 1)
 
 
+class WaitingBlocks:
+    """Blocks waiting for their height, by height: ``(seq, hash, parent)`` per delivery."""
+
+    def __init__(self) -> None:
+        self.by_height: dict[int, list[tuple[int, str, str]]] = {}
+
+    def add(self, number: int, item: tuple[int, str, str]) -> None:
+        self.by_height.setdefault(number, []).append(item)
+
+    def take(self, number: int) -> list[tuple[int, str, str]] | None:
+        return self.by_height.pop(number, None)
+
+
+class KeptHashes:
+    """Hash of the accepted block per height of the kept chain."""
+
+    def __init__(self) -> None:
+        self.by_height: dict[int, str] = {}
+
+    def get(self, number: int) -> str | None:
+        return self.by_height.get(number)
+
+    def put(self, number: int, hash_: str) -> None:
+        self.by_height[number] = hash_
+
+    def drop_range(self, lo: int, hi: int) -> None:
+        for h in range(lo, hi + 1):
+            self.by_height.pop(h, None)
+
+
 class Sequencer:
     """The per-chain fold.  Feed deliveries in seq order with :meth:`push`.
 
     ``track_kept`` keeps a height-to-hash map of the accepted chain for the
     reorg lookup (used by the streaming job, whose input cannot carry a
     pre-joined history); otherwise each delivery supplies its candidates.
+    ``pending`` and ``kept`` may be given as other stores with the same
+    methods as :class:`WaitingBlocks` and :class:`KeptHashes`, such as the
+    keyed state of a streaming query.
     """
 
-    def __init__(self, chain_id: int, checkpoint: tuple[int, str] | None, track_kept: bool = False):
+    def __init__(
+        self,
+        chain_id: int,
+        checkpoint: tuple[int, str] | None,
+        track_kept: bool = False,
+        pending=None,
+        kept=None,
+    ):
         self.chain_id = chain_id
         self.checkpoint = checkpoint
         self.tip: tuple[int, str] | None = checkpoint
         self.start = checkpoint[0] + 1 if checkpoint else 0
-        self.pending: dict[int, list[tuple[int, str, str]]] = {}
+        self.pending = pending if pending is not None else WaitingBlocks()
         self.accepted = _Bits()
-        self.kept: dict[int, str] | None = {} if track_kept else None
+        self.kept = kept if kept is not None else (KeptHashes() if track_kept else None)
         self.change_seq = 0
         self.last_seq: int | None = None
         self.out: list[tuple] = []
@@ -151,16 +191,16 @@ class Sequencer:
             removed = max(tip[0] - max(number, self.start) + 1, 0)
             self.tip = self._anchor(number, candidates)
             if self.kept is not None:
-                for h in [h for h in self.kept if h >= number]:
-                    del self.kept[h]
+                # The kept chain is contiguous from start to the old tip.
+                self.kept.drop_range(max(number, self.start), tip[0])
             self._emit(REORG, seq, number, None, self.tip[1] if self.tip else None, removed)
-        self.pending.setdefault(number, []).append((seq, hash_, parent))
+        self.pending.add(number, (seq, hash_, parent))
         self._release()
 
     def _release(self) -> None:
         while True:
             h = self.tip[0] + 1 if self.tip else 0
-            waiting = self.pending.pop(h, None)
+            waiting = self.pending.take(h)
             if not waiting:
                 return
             waiting.sort(key=lambda w: w[0], reverse=True)
@@ -168,9 +208,10 @@ class Sequencer:
             for seq, hash_, parent in waiting:
                 if self.tip is None or parent == self.tip[1]:
                     self.tip = (h, hash_)
-                    self.accepted.set(seq)
                     if self.kept is not None:
-                        self.kept[h] = hash_
+                        self.kept.put(h, hash_)
+                    else:
+                        self.accepted.set(seq)
                     self._emit(BLOCK, seq, h, hash_, parent)
                     took = True
                     break
