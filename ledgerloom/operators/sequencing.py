@@ -33,6 +33,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import ordering
+
 
 CHANGE_COLUMNS = [
     "chain_id",
@@ -309,13 +311,41 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame.from_records(rest, columns=CHANGE_COLUMNS)
 
 
+def below_first_missing(arr: DataFrame) -> DataFrame:
+    """Arrivals below their chain's first height (from the start) with no arrival at all.
+
+    The tip only moves up one height at a time, so it never passes a height
+    that is never delivered: an arrival above it can never be accepted,
+    rejected or trigger a reorg, and would only wait until the end.  Leaving
+    such arrivals out changes no output and keeps the fold's waiting blocks
+    bounded when a chain misses a height for good.  The first missing height
+    is ``start`` itself or some present ``h + 1`` that is absent, found with
+    an anti-join in parallel.
+    """
+    start = F.coalesce(F.col("ckpt_number") + 1, F.lit(0).cast("bigint"))
+    present = arr.select("chain_id", "number", start.alias("start")).distinct()
+    after = present.select("chain_id", (F.col("number") + 1).alias("number"), "start")
+    holes = after.join(present.select("chain_id", "number"), ["chain_id", "number"], "left_anti")
+    starts = present.groupBy("chain_id", "start").agg(F.count_if(F.col("number") == F.col("start")).alias("has"))
+    first = (
+        holes.select("chain_id", "number")
+        .unionByName(starts.where(F.col("has") == 0).select("chain_id", F.col("start").alias("number")))
+        .groupBy("chain_id")
+        .agg(F.min("number").alias("__first_missing"))
+    )
+    return arr.join(first, "chain_id").where(F.col("number") < F.col("__first_missing")).drop("__first_missing")
+
+
 def change_log_from_arrivals(arr: DataFrame) -> DataFrame:
     """The full change log, ``ignore`` rows (tip repeats) included.
 
-    Header rows are hash-partitioned by chain and sorted by seq; the fold
-    streams through each partition batch by batch.
+    Arrivals beyond a chain's first missing height are left out first (see
+    :func:`below_first_missing`).  Header rows are hash-partitioned by chain
+    and sorted by seq; the fold streams through each partition batch by batch.
     """
-    ordered = with_candidates(arr).repartition("chain_id").sortWithinPartitions("chain_id", "seq")
+    ordered = (
+        with_candidates(below_first_missing(arr)).repartition("chain_id").sortWithinPartitions("chain_id", "seq")
+    )
     return ordered.mapInPandas(_fold_partition, CHANGE_SCHEMA)
 
 
@@ -428,22 +458,15 @@ def order_arrivals(heads: DataFrame) -> DataFrame:
     """Rank deliveries by height, newest first at equal height.
 
     ``rank_at_height`` is a window over one height (small).  ``position``,
-    a chain-wide ordinal, is computed without a chain-wide window: counts per
-    height are prefix-summed (one row per distinct height) and added to the
-    rank within the height.
+    a chain-wide ordinal, is the number of the chain's deliveries at lower
+    heights plus the rank within the height; that count is a two-level
+    prefix count (:func:`ledgerloom.operators.ordering.running_count_before`),
+    so no window spans a whole chain.
     """
     w = Window.partitionBy("chain_id", "number").orderBy(F.desc("seq"))
-    ranked = heads.select("chain_id", "seq", "number").withColumn(
-        "rank_at_height", F.row_number().over(w)
-    )
-    per_height = heads.groupBy("chain_id", "number").agg(F.count(F.lit(1)).alias("n"))
-    offsets = per_height.withColumn(
-        "before",
-        F.sum("n").over(
-            Window.partitionBy("chain_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("chain_id", "number", F.coalesce("before", F.lit(0)).alias("before"))
-    return ranked.join(offsets, ["chain_id", "number"]).select(
+    ranked = heads.select("chain_id", "seq", "number").withColumn("rank_at_height", F.row_number().over(w))
+    counted = ordering.running_count_before(ranked, ["chain_id"], "number", "before")
+    return counted.select(
         "chain_id",
         "seq",
         "number",

@@ -34,6 +34,10 @@ def random_chain(rng, chain_id):
             s, n2, h2, p2 = rng.choice(deliveries)
             deliveries.append((seq, n2, h2, p2))
             seq += 1
+    if rng.random() < 0.2 and length > 3:
+        # A height that is never delivered: later heights wait for good.
+        lost = rng.randint(1, length - 1)
+        deliveries = [d for d in deliveries if d[1] != lost]
     checkpoint = None
     if rng.random() < 0.4 and length > 4:
         c = rng.randint(0, length // 2)
