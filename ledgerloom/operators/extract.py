@@ -18,11 +18,6 @@ from ledgerloom.functions import hex as hx
 KEYS = ["chain_id", "seq"]
 
 
-def _tx_map(block: Column) -> Column:
-    txs = F.coalesce(block["transactions"], F.array())
-    return F.map_from_arrays(F.transform(txs, lambda t: F.lower(t["hash"])), txs)
-
-
 def extract_blocks(valid: DataFrame) -> DataFrame:
     """One typed header row per delivery; empty blocks included.
 
@@ -45,22 +40,53 @@ def extract_blocks(valid: DataFrame) -> DataFrame:
     )
 
 
+RECEIPT_FIELDS = [
+    "transactionHash",
+    "transactionIndex",
+    "from",
+    "to",
+    "effectiveGasPrice",
+    "gasUsed",
+    "contractAddress",
+    "type",
+    "status",
+    "root",
+]
+
+
+def _lower_hashes(path: str) -> Column:
+    """Lower-case hashes from a field path such as ``block.transactions.hash`` (read alone)."""
+    return F.transform(F.coalesce(F.col(path), F.array()), F.lower)
+
+
 def matched_receipts(valid: DataFrame) -> DataFrame:
-    """One row per receipt whose transaction is in the block: ``(chain_id, seq, block_number, r, tx)``."""
-    txmap = _tx_map(F.col("block"))
+    """One row per receipt whose transaction is in the block: ``(chain_id, seq, block_number, r, tx)``.
+
+    The needed fields are projected before anything is exploded, each as a
+    field path, so the reader skips what is not used (the receipts' logs).
+    """
+    receipts = F.arrays_zip(*[F.col(f"receipts.{f}").alias(f) for f in RECEIPT_FIELDS])
+    lean = valid.select(
+        "chain_id",
+        "seq",
+        hx.to_long(F.col("block.number")).alias("block_number"),
+        F.coalesce(F.col("block.transactions"), F.array()).alias("__txs"),
+        F.coalesce(receipts, F.array()).alias("__rs"),
+    )
+    txmap = F.map_from_arrays(F.transform(F.col("__txs"), lambda t: F.lower(t["hash"])), F.col("__txs"))
     pairs = F.filter(
         F.transform(
-            F.coalesce(F.col("receipts"), F.array()),
+            F.col("__rs"),
             lambda r: F.struct(
                 r.alias("r"), F.try_element_at(txmap, F.lower(r["transactionHash"])).alias("tx")
             ),
         ),
         lambda p: p["tx"].isNotNull(),
     )
-    return valid.select(
+    return lean.select(
         "chain_id",
         "seq",
-        hx.to_long(F.col("block.number")).alias("block_number"),
+        "block_number",
         F.explode(pairs).alias("p"),
     ).select("chain_id", "seq", "block_number", F.col("p.r").alias("r"), F.col("p.tx").alias("tx"))
 
@@ -96,23 +122,33 @@ def extract_logs(valid: DataFrame) -> DataFrame:
     """One row per log of a matched receipt; topics spread over four nullable columns.
 
     ``index`` is the node's own log index, not the position in the array.
+    Only the transactions' hashes and the receipts' hashes and logs are read.
     """
-    txmap = _tx_map(F.col("block"))
+    lean = valid.select(
+        "chain_id",
+        "seq",
+        hx.to_long(F.col("block.number")).alias("block_number"),
+        _lower_hashes("block.transactions.hash").alias("__h"),
+        F.coalesce(
+            F.arrays_zip(
+                F.col("receipts.transactionHash").alias("tx"), F.col("receipts.logs").alias("logs")
+            ),
+            F.array(),
+        ).alias("__rs"),
+    )
+    known = F.map_from_arrays(F.col("__h"), F.col("__h"))
     logs = F.flatten(
         F.transform(
-            F.filter(
-                F.coalesce(F.col("receipts"), F.array()),
-                lambda r: F.map_contains_key(txmap, F.lower(r["transactionHash"])),
-            ),
+            F.filter(F.col("__rs"), lambda r: F.map_contains_key(known, F.lower(r["tx"]))),
             lambda r: F.coalesce(r["logs"], F.array()),
         )
     )
     lg = F.col("lg")
     topics = lg["topics"]
-    return valid.select(
+    return lean.select(
         "chain_id",
         "seq",
-        hx.to_long(F.col("block.number")).alias("block_number"),
+        "block_number",
         F.explode(logs).alias("lg"),
     ).select(
         "chain_id",
@@ -137,10 +173,13 @@ def frames(valid: DataFrame) -> DataFrame:
             ),
         )
     )
-    return valid.select(
+    lean = valid.select(
+        "chain_id", "seq", hx.to_long(F.col("block.number")).alias("block_number"), "traces"
+    )
+    return lean.select(
         "chain_id",
         "seq",
-        hx.to_long(F.col("block.number")).alias("block_number"),
+        "block_number",
         F.explode(nested).alias("x"),
     ).select("chain_id", "seq", "block_number", F.col("x.tx_hash").alias("tx_hash"), F.col("x.f").alias("f"))
 
@@ -217,8 +256,8 @@ def missing_receipts(deliveries: DataFrame) -> DataFrame:
     (rare) transactions it returns.
     """
     d = complete_deliveries(deliveries, need_traces=False)
-    hashes = F.transform(F.coalesce(F.col("block.transactions"), F.array()), lambda t: F.lower(t["hash"]))
-    rset = F.transform(F.col("receipts"), lambda r: F.lower(r["transactionHash"]))
+    hashes = _lower_hashes("block.transactions.hash")
+    rset = _lower_hashes("receipts.transactionHash")
     lost = F.filter(F.array_except(hashes, rset), lambda h: h.isNotNull())
     return (
         d.select("chain_id", "seq", "number", hashes.alias("__h"), lost.alias("__lost"))
@@ -236,9 +275,9 @@ def missing_receipts(deliveries: DataFrame) -> DataFrame:
 def unmatched_receipts(deliveries: DataFrame) -> DataFrame:
     """Receipts or traces naming a transaction hash their block does not contain."""
     d = complete_deliveries(deliveries, need_traces=True)
-    txs = F.transform(F.coalesce(F.col("block.transactions"), F.array()), lambda t: F.lower(t["hash"]))
-    lost_r = F.array_except(F.transform(F.col("receipts"), lambda r: F.lower(r["transactionHash"])), txs)
-    lost_t = F.array_except(F.transform(F.col("traces"), lambda t: F.lower(t["transactionHash"])), txs)
+    txs = _lower_hashes("block.transactions.hash")
+    lost_r = F.array_except(_lower_hashes("receipts.transactionHash"), txs)
+    lost_t = F.array_except(_lower_hashes("traces.transactionHash"), txs)
     tagged = F.concat(
         F.transform(lost_r, lambda h: F.struct(h.alias("h"), F.lit("receipt").alias("source"))),
         F.transform(lost_t, lambda h: F.struct(h.alias("h"), F.lit("trace").alias("source"))),

@@ -15,7 +15,7 @@ from ledgerloom.operators import chain, extract, heads, validate
 from ledgerloom.plans.indexing import ChainIndex, delivery_index, valid_heads
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources import scans
-from ledgerloom.sources.landing import read_table
+from ledgerloom.sources.landing import deliveries, read_table
 
 
 def _bundles(spark: SparkSession, root: str) -> DataFrame:
@@ -66,15 +66,16 @@ def decode_bundles(spark: SparkSession, root: str) -> DataFrame:
     p = ix.valid_payload()
     b = F.col("block")
     header_number = hx.to_long(b["number"])
+    # Counted on one field path each, so that the other fields are not read.
     logs = F.aggregate(
-        F.coalesce(F.col("receipts"), F.array()),
+        F.coalesce(F.col("receipts.logs"), F.array()),
         F.lit(0).cast("bigint"),
-        lambda acc, r: acc + F.coalesce(F.size(r["logs"]), F.lit(0)),
+        lambda acc, x: acc + F.coalesce(F.size(x), F.lit(0)),
     )
     frames = F.aggregate(
-        F.coalesce(F.col("traces"), F.array()),
+        F.coalesce(F.col("traces.trace"), F.array()),
         F.lit(0).cast("bigint"),
-        lambda acc, t: acc + F.coalesce(F.size(t["trace"]), F.lit(0)),
+        lambda acc, x: acc + F.coalesce(F.size(x), F.lit(0)),
     )
     return p.select(
         "chain_id",
@@ -84,8 +85,8 @@ def decode_bundles(spark: SparkSession, root: str) -> DataFrame:
         F.lower(b["hash"]).alias("hash"),
         hx.seconds_to_timestamp(hx.to_long(b["timestamp"])).alias("timestamp"),
         hx.to_long(b["gasUsed"]).alias("gas_used"),
-        F.coalesce(F.size(b["transactions"]), F.lit(0)).cast("int").alias("transactions"),
-        F.size("receipts").cast("int").alias("receipts"),
+        F.coalesce(F.size(b["transactions"]["hash"]), F.lit(0)).cast("int").alias("transactions"),
+        F.size("receipts.transactionHash").cast("int").alias("receipts"),
         logs.alias("logs"),
         frames.alias("frames"),
         (header_number == F.col("number")).alias("number_matches"),
@@ -119,12 +120,12 @@ def extract_inner_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Receipts or traces that name a transaction their block lacks."""
-    return extract.unmatched_receipts(_bundles(spark, root).dropDuplicates(["chain_id", "seq"]))
+    return extract.unmatched_receipts(deliveries(_bundles(spark, root)))
 
 
 def missing_receipts(spark: SparkSession, root: str) -> DataFrame:
     """Transactions without a receipt, which the tables leave out."""
-    return extract.missing_receipts(_bundles(spark, root).dropDuplicates(["chain_id", "seq"]))
+    return extract.missing_receipts(deliveries(_bundles(spark, root)))
 
 
 def resume_scan(spark: SparkSession, root: str) -> DataFrame:

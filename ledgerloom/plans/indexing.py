@@ -8,6 +8,9 @@ Steps, each a DataFrame built from the last:
    are and deduplicated afterwards on the small rows, never shuffling
    payloads for it.  The index is checkpointed because sequencing and the
    reports read it more than once.
+   Each index row keeps the id (file and row) of the copy it was read from,
+   so payloads are fetched later by a semi-join on that id instead of being
+   deduplicated, which keeps nested-column pruning intact.
 2. ``changes``: the per-chain fold of :mod:`ledgerloom.operators.sequencing`.
 3. ``kept``: blocks accepted and never removed.
 4. ``kept_payload``: the bundles of kept blocks, one per block, fetched by a
@@ -24,15 +27,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import hex as hx
 from ledgerloom.operators import extract, sequencing, validate
+from ledgerloom.sources.landing import COPY, one_copy, with_copy_id
 
 KEYS = ["chain_id", "seq"]
 
 
 def delivery_index(bundles: DataFrame) -> DataFrame:
-    """Validated header rows, one per ``(chain_id, seq)``."""
-    checked = validate.with_error_kind(bundles)
+    """Validated header rows, one per ``(chain_id, seq)``, with the id of the copy they came from."""
+    checked = validate.with_error_kind(with_copy_id(bundles))
     b = F.col("block")
-    return checked.select(
+    index = checked.select(
         "chain_id",
         "seq",
         "number",
@@ -43,12 +47,16 @@ def delivery_index(bundles: DataFrame) -> DataFrame:
         F.lower(b["hash"]).alias("hash"),
         F.lower(b["parentHash"]).alias("parent_hash"),
         hx.seconds_to_timestamp(hx.to_long(b["timestamp"])).alias("timestamp"),
+        # One struct keeps the file and row of the same copy together.
+        F.struct(*COPY).alias("__copy"),
     ).dropDuplicates(KEYS)
+    return index.select("*", *[F.col("__copy")[c].alias(c) for c in COPY]).drop("__copy")
 
 
-def payload(bundles: DataFrame, keys: DataFrame) -> DataFrame:
-    """The bundle rows of the given ``(chain_id, seq)`` keys, one per key."""
-    return bundles.join(keys.select(*KEYS), KEYS, "left_semi").dropDuplicates(KEYS)
+def payload(bundles: DataFrame, keys: DataFrame, index: DataFrame) -> DataFrame:
+    """The bundle rows of the given ``(chain_id, seq)`` keys, one per key (the indexed copy)."""
+    copies = keys.select(*KEYS).join(index.select(*KEYS, *COPY), KEYS)
+    return one_copy(bundles, copies)
 
 
 def valid_heads(index: DataFrame) -> DataFrame:
@@ -104,10 +112,10 @@ class ChainIndex:
         return sequencing.kept_blocks(self.changes).join(times, KEYS)
 
     def kept_payload(self) -> DataFrame:
-        return payload(self.bundles, self.kept)
+        return payload(self.bundles, self.kept, self.index)
 
     def valid_payload(self) -> DataFrame:
-        return payload(self.bundles, self.valid)
+        return payload(self.bundles, self.valid, self.index)
 
     def kept_rows(self) -> dict[str, DataFrame]:
         """The four fact tables' rows of kept blocks, each with chain_id and seq."""

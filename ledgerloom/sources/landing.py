@@ -44,9 +44,44 @@ def read_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in schemas.LANDING}
 
 
-def deliveries(bundles: DataFrame) -> DataFrame:
-    """One row per ``(chain_id, seq)``: copies landed under the same sequence number are one delivery."""
-    return bundles.dropDuplicates(["chain_id", "seq"])
+KEYS = ["chain_id", "seq"]
+# A landed row's copy id: its file and its row within the file.
+COPY = ["__file", "__row"]
+
+
+def with_copy_id(bundles: DataFrame) -> DataFrame:
+    """Add the copy id columns; ``bundles`` must come straight from a file reader."""
+    return bundles.select(
+        "*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")
+    )
+
+
+def chosen_copies(copies: DataFrame) -> DataFrame:
+    """One copy id per ``(chain_id, seq)`` from rows holding the keys and copy ids only."""
+    return (
+        copies.groupBy(*KEYS)
+        .agg(F.min(F.struct(*COPY)).alias("__c"))
+        .select(*KEYS, *[F.col("__c")[c].alias(c) for c in COPY])
+    )
+
+
+def one_copy(bundles: DataFrame, copies: DataFrame) -> DataFrame:
+    """The payload rows of the given ``(chain_id, seq, copy id)`` keys.
+
+    Deduplicating payloads with ``dropDuplicates`` would aggregate whole
+    nested columns and stop the reader from pruning them; a semi-join on the
+    chosen copy keeps every later projection pushed down to the Parquet
+    scan, so each job reads only the nested fields it uses.
+    """
+    return with_copy_id(bundles).join(copies.select(*KEYS, *COPY), [*KEYS, *COPY], "left_semi").drop(*COPY)
+
+
+def deliveries(bundles: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per ``(chain_id, seq)`` (copies landed twice are one delivery), optionally only ``keys``."""
+    ids = with_copy_id(bundles).select(*KEYS, *COPY)
+    if keys is not None:
+        ids = ids.join(keys.select(*KEYS), KEYS, "left_semi")
+    return one_copy(bundles, chosen_copies(ids))
 
 
 def in_range(df: DataFrame, lo: int | None, hi: int | None, column: str = "number") -> DataFrame:

@@ -24,14 +24,18 @@ def scan_blocks(bundles: DataFrame, lo: int | None = None, hi: int | None = None
         "block_error",
         F.col("block").isNotNull().alias("has_block"),
         F.col("block.hash").alias("hash"),
-        F.size("block.transactions").cast("int").alias("transactions"),
+        F.size("block.transactions.hash").cast("int").alias("transactions"),
     )
     return d.dropDuplicates(KEYS)
 
 
-def _count_nested(arr: str, inner: str):
+def _count_nested(leaf: str):
+    """Total elements of the inner arrays at a field path such as ``receipts.logs`` (read alone).
+
+    Null when the outer array is null; a null inner array counts as empty.
+    """
     return F.aggregate(
-        F.col(arr), F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.size(x[inner]), F.lit(0))
+        F.col(leaf), F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(F.size(x), F.lit(0))
     )
 
 
@@ -43,8 +47,8 @@ def scan_receipts(bundles: DataFrame, lo: int | None = None, hi: int | None = No
         "number",
         "receipts_error",
         F.col("receipts").isNotNull().alias("has_receipts"),
-        F.size("receipts").cast("int").alias("receipts"),
-        _count_nested("receipts", "logs").alias("logs"),
+        F.size("receipts.transactionHash").cast("int").alias("receipts"),
+        _count_nested("receipts.logs").alias("logs"),
     )
     return d.dropDuplicates(KEYS)
 
@@ -57,7 +61,7 @@ def scan_traces(bundles: DataFrame, lo: int | None = None, hi: int | None = None
         "number",
         "traces_error",
         F.col("traces").isNotNull().alias("has_traces"),
-        F.size("traces").cast("int").alias("traces"),
-        _count_nested("traces", "trace").alias("frames"),
+        F.size("traces.transactionHash").cast("int").alias("traces"),
+        _count_nested("traces.trace").alias("frames"),
     )
     return d.dropDuplicates(KEYS)
