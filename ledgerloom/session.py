@@ -33,12 +33,19 @@ def local_session(cores: int = 8, app: str = "ledgerloom") -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a temporary one only if unset."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``): a folder on the
+    driver's own disk would not be visible to executors.  Only a local-mode
+    session without one gets a temporary folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and executors")
     folder = configured or tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
