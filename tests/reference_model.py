@@ -167,13 +167,20 @@ def expected(root):
     return out
 
 
-def simulate(deliveries, checkpoint):
-    """Replay (seq, number, hash, parent) deliveries in seq order; return (changes, kept)."""
+def simulate(deliveries, checkpoint, extras=None):
+    """Replay (seq, number, hash, parent) deliveries in seq order; return (changes, kept).
+
+    ``extras``, when given, collects the ignored tip repeats (``"ignored"``)
+    and the number of kept blocks each reorg removed (``"removed"``).
+    """
     tip = checkpoint
     accepted = {}
     waiting = []
     changes = []
     seen = set()
+    if extras is not None:
+        extras.setdefault("ignored", [])
+        extras.setdefault("removed", [])
     for seq, number, h, parent in sorted(deliveries):
         if seq in seen:
             continue
@@ -181,9 +188,14 @@ def simulate(deliveries, checkpoint):
         if checkpoint is not None and number <= checkpoint[0]:
             continue
         if tip is not None and h == tip[1]:
+            if extras is not None:
+                extras["ignored"].append((seq, number, h))
             continue
         if tip is not None and number <= tip[0]:
-            for k in [k for k in accepted if k >= number]:
+            gone = [k for k in accepted if k >= number]
+            if extras is not None:
+                extras["removed"].append(len(gone))
+            for k in gone:
                 del accepted[k]
             if number - 1 in accepted:
                 tip = (number - 1, accepted[number - 1])

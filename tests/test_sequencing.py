@@ -71,8 +71,32 @@ def test_fold_matches_simulation(spark):
     kept = {}
     for r in sequencing.kept_blocks(changes).collect():
         kept.setdefault(r["chain_id"], {})[r["number"]] = r["hash"]
+    ignored = {}
+    for r in sequencing.drop_tip_repeats(changes).collect():
+        ignored.setdefault(r["chain_id"], []).append((r["seq"], r["number"], r["hash"]))
+    removed = {}
+    for r in changes.where("kind = 'reorg'").orderBy("chain_id", "change_seq").collect():
+        removed.setdefault(r["chain_id"], []).append(r["removed"])
+    depth = {r["chain_id"]: tuple(r)[1:] for r in sequencing.reorg_depth_stats(changes).collect()}
+    anchors = {}
+    for r in sequencing.reorg_anchors(changes, heads).collect():
+        anchors.setdefault(r["chain_id"], []).append((r["number"], r["our_hash"], r["node_hash"], r["deeper"]))
     for cid, (deliveries, checkpoint) in chains.items():
-        want_changes, want_kept = simulate(deliveries, checkpoint)
+        extras = {}
+        want_changes, want_kept = simulate(deliveries, checkpoint, extras)
+        assert sorted(ignored.get(cid, [])) == sorted(extras["ignored"]), cid
+        assert removed.get(cid, []) == extras["removed"], cid
+        want_anchors = []
+        for kind, seq, number, _, tip_hash in want_changes:
+            if kind != "reorg" or number == 0:
+                continue
+            below = [d for d in deliveries if d[1] == number - 1 and d[0] < seq]
+            node = max(below)[2] if below else None
+            deeper = None if node is None else (tip_hash is not None and tip_hash != node)
+            want_anchors.append((number, tip_hash, node, deeper))
+        assert sorted(anchors.get(cid, []), key=repr) == sorted(want_anchors, key=repr), cid
+        r = extras["removed"]
+        assert depth.get(cid) == ((len(r), sum(r), max(r), r.count(0)) if r else None), cid
         got = [c for _, c in sorted(log.get(cid, []))]
         assert [i for i, _ in sorted(log.get(cid, []))] == list(range(len(got)))
         assert got == want_changes, cid
