@@ -281,34 +281,24 @@ def with_candidates(arr: DataFrame) -> DataFrame:
 def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seqr: Sequencer | None = None
     for pdf in batches:
-        rows = []
-        for chain, seq, number, h, p, cn, ch, cands in zip(
-            pdf["chain_id"],
-            pdf["seq"],
-            pdf["number"],
-            pdf["hash"],
-            pdf["parent_hash"],
-            pdf["ckpt_number"],
-            pdf["ckpt_hash"],
-            pdf["candidates"],
-        ):
-            chain = int(chain)
+        # Plain Python lists: iterating pandas Series element by element is slow.
+        cols = [
+            pdf[c].tolist()
+            for c in ("chain_id", "seq", "number", "hash", "parent_hash", "ckpt_number", "ckpt_hash", "candidates")
+        ]
+        rows: list[tuple] = []
+        for chain, seq, number, h, p, cn, ch, cands in zip(*cols):
             if seqr is None or seqr.chain_id != chain:
                 if seqr is not None:
                     rows.extend(seqr.drain())
-                ckpt = None if pd.isna(cn) else (int(cn), ch)
-                seqr = Sequencer(chain, ckpt)
-            pairs = None
-            if cands is not None and len(cands):
-                pairs = [(int(c["c_seq"]), c["c_hash"]) for c in cands]
-            seqr.push(int(seq), int(number), h, p, pairs)
+                ckpt = None if cn is None or cn != cn else (int(cn), ch)
+                seqr = Sequencer(int(chain), ckpt)
+            pairs = [(c["c_seq"], c["c_hash"]) for c in cands] if cands is not None and len(cands) else None
+            seqr.push(seq, number, h, p, pairs)
+        if seqr is not None:
             rows.extend(seqr.drain())
         if rows:
             yield pd.DataFrame.from_records(rows, columns=CHANGE_COLUMNS)
-    if seqr is not None:
-        rest = seqr.drain()
-        if rest:
-            yield pd.DataFrame.from_records(rest, columns=CHANGE_COLUMNS)
 
 
 def below_first_missing(arr: DataFrame) -> DataFrame:
