@@ -14,6 +14,7 @@ from reference_model import simulate
 def random_chain(rng, chain_id):
     length = rng.randint(3, 25)
 
+    # Made-up short hashes for the test: chain, height and a fork letter.
     def hsh(n, v):
         return f"0x{chain_id:04x}{n:04x}{v}"
 
