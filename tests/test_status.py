@@ -94,9 +94,17 @@ def test_streams_end_like_batch_reports(spark, data_dir, folder):
     batch = sorted(tuple(r) for r in status_reports.sync_status_report(spark, root).collect())
     live = sorted(tuple(r) for r in stream_status.stream_sync_status(spark, root).collect())
     assert len(live) == len(batch)
+    fetch = defaultdict(set)
+    for chain, ts, stage, seconds in {
+        tuple(r.values()) for r in pq.read_table(os.path.join(root, "timings.parquet")).to_pylist()
+    }:
+        if stage == "fetch":
+            fetch[chain].add((ts, seconds))
     for a, b in zip(live, batch):
         assert a[:10] == b[:10] and a[11:] == b[11:]
         assert (a[10] is None) == (b[10] is None)
+        if a[10] is not None:
+            assert _rank_ok([sec for _, sec in fetch[a[0]]], a[10] / 1000, 0.99)
     heads_batch = sorted(tuple(r) for r in sequence_reports.chain_head(spark, root).collect())
     heads_live = sorted(tuple(r) for r in stream_heads.stream_chain_head(spark, root).collect())
     assert heads_live == heads_batch
