@@ -463,3 +463,35 @@ def order_arrivals(heads: DataFrame) -> DataFrame:
         F.col("rank_at_height").cast("int").alias("rank_at_height"),
         (F.col("before") + F.col("rank_at_height")).cast("bigint").alias("position"),
     )
+
+
+def sequencing_activity(changes: DataFrame, arrivals: DataFrame, index: DataFrame) -> DataFrame:
+    """Per chain and hour of landing: deliveries sequenced and what became of them.
+
+    ``arrivals`` are the deliveries fed to sequencing (valid, above the
+    checkpoint); ``index`` supplies their landing time.  A delivery's
+    outcomes are the change rows carrying its seq: accepted or rejected
+    when it left the waiting list, a reorg when it arrived at or below the
+    tip, ignored when it repeated the tip; deliveries never released stay
+    only in ``deliveries``.
+    """
+    landed = index.select("chain_id", "seq", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour"))
+    fed = arrivals.select("chain_id", "seq").join(landed, ["chain_id", "seq"])
+    per_delivery = changes.groupBy("chain_id", "seq").agg(
+        F.count_if(F.col("kind") == BLOCK).alias("accepted"),
+        F.count_if(F.col("kind") == REJECT).alias("rejected"),
+        F.count_if(F.col("kind") == REORG).alias("reorgs"),
+        F.count_if(F.col("kind") == IGNORE).alias("ignored"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        fed.join(per_delivery, ["chain_id", "seq"], "left")
+        .groupBy("chain_id", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            *[
+                F.sum(F.coalesce(F.col(c), zero)).cast("bigint").alias(c)
+                for c in ("accepted", "rejected", "reorgs", "ignored")
+            ],
+        )
+    )

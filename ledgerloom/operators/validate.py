@@ -250,3 +250,17 @@ def duplicate_landings(bundles: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+def quarantine_summary(checked: DataFrame) -> DataFrame:
+    """Per chain, UTC day of landing and error kind: failing deliveries and their seq range."""
+    return (
+        checked.where(F.col("error_kind").isNotNull())
+        .groupBy("chain_id", F.to_date("received_at").alias("day"), "error_kind")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.countDistinct("number").alias("heights"),
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+        )
+    )

@@ -60,6 +60,11 @@ def duplicate_landings(spark: SparkSession, root: str) -> DataFrame:
     return validate.duplicate_landings(_bundles(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, day of landing and error kind: quarantined deliveries, heights and seq range."""
+    return validate.quarantine_summary(_index(spark, root).index)
+
+
 def decode_bundles(spark: SparkSession, root: str) -> DataFrame:
     """Typed header values and part counts of every valid delivery."""
     ix = _index(spark, root)

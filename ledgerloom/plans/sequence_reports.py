@@ -65,3 +65,9 @@ def heights_to_fetch(spark: SparkSession, root: str) -> DataFrame:
 def current_checkpoint(spark: SparkSession, root: str) -> DataFrame:
     """Each chain's current checkpoint from the commit history."""
     return sequencing.current_checkpoints(read_table(spark, root, "checkpoints"))
+
+
+def sequencing_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and hour of landing: deliveries sequenced, accepted, rejected, reorgs and tip repeats."""
+    ix = _index(spark, root)
+    return sequencing.sequencing_activity(ix.changes, ix.arrivals, ix.index)
