@@ -13,10 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep the regex engine iterative on 24 KB call data.
-_QUANTITY = r"^0x[0-9a-fA-F]++$"
-_BYTES = r"^0x[0-9a-fA-F]*+$"
-
 TWO_POW_64 = 18446744073709551616
 _HEX_DIGITS = "0123456789abcdef"
 # Latest representable TIMESTAMP second (9999-12-31 23:59:59 UTC).
@@ -39,7 +35,21 @@ def digits(c: Column | str) -> Column:
 
 def significant(c: Column | str) -> Column:
     """Hex digits without the prefix and without leading zeros."""
-    return F.regexp_replace(digits(c), r"^0+", "")
+    return F.ltrim(digits(c), F.lit("0"))
+
+
+def _has_prefix(c: Column) -> Column:
+    return F.startswith(c, F.lit("0x"))
+
+
+def _all_hex(d: Column) -> Column:
+    """True when every character of ``d`` is a hex digit (``unhex`` gives null otherwise).
+
+    An odd count is padded with a leading zero first, so only the digits are
+    judged.  A plain byte loop, cheaper than a regex on long call data.
+    """
+    padded = F.when(F.length(d) % 2 == 1, F.concat(F.lit("0"), d)).otherwise(d)
+    return F.unhex(padded).isNotNull()
 
 
 def is_quantity(c: Column | str, bits: int = 63) -> Column:
@@ -57,13 +67,14 @@ def is_quantity(c: Column | str, bits: int = 63) -> Column:
     else:
         lead = list(_HEX_DIGITS[: 1 << rest])
         fits = (n <= full) | ((n == full + 1) & F.lower(F.substring(sig, 1, 1)).isin(*lead))
-    return c.rlike(_QUANTITY) & fits
+    d = digits(c)
+    return _has_prefix(c) & (F.length(d) > 0) & _all_hex(d) & fits
 
 
 def is_bytes(c: Column | str) -> Column:
     """True when ``c`` is ``0x`` plus an even number of hex digits (``0x`` alone is empty)."""
     c = _col(c)
-    return c.rlike(_BYTES) & (F.length(c) % 2 == 0)
+    return _has_prefix(c) & (F.length(c) % 2 == 0) & _all_hex(digits(c))
 
 
 def to_long(c: Column | str) -> Column:

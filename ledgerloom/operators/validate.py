@@ -183,8 +183,13 @@ def with_error_kind(deliveries: DataFrame) -> DataFrame:
     def verdict(kind: str, detail: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), detail.alias("detail"))
 
-    malformed = _malformed_detail(b, r, t)
-    missing = _missing_tx_detail(b, r, t)
+    # Each detail is computed once, as its own column: the checks run over
+    # nested arrays in interpreted higher-order functions, and inside one
+    # expression they would be evaluated once per reference.
+    deliveries = deliveries.withColumn("__malformed", _malformed_detail(b, r, t)).withColumn(
+        "__missing", _missing_tx_detail(b, r, t)
+    )
+    malformed, missing = F.col("__malformed"), F.col("__missing")
     outcome = (
         F.when(F.col("block_error").isNotNull(), verdict(FETCH_ERROR, F.col("block_error")))
         .when(b.isNull(), verdict(MISSING_BLOCK, F.lit("block is null")))
@@ -203,7 +208,7 @@ def with_error_kind(deliveries: DataFrame) -> DataFrame:
         deliveries.withColumn("__verdict", outcome)
         .withColumn("error_kind", F.col("__verdict.kind"))
         .withColumn("error_detail", F.col("__verdict.detail"))
-        .drop("__verdict")
+        .drop("__verdict", "__malformed", "__missing")
     )
 
 
