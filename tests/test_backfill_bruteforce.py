@@ -1,6 +1,5 @@
 """The batch job and the reports over indexed blocks against the plain-Python references."""
 
-import datetime as dt
 import os
 from collections import defaultdict
 

@@ -1,6 +1,5 @@
 """Physical plans: extraction runs no Python and reads only the nested fields it uses."""
 
-import os
 import re
 
 import pytest
