@@ -69,11 +69,18 @@ def one_copy(bundles: DataFrame, copies: DataFrame) -> DataFrame:
     """The payload rows of the given ``(chain_id, seq, copy id)`` keys.
 
     Deduplicating payloads with ``dropDuplicates`` would aggregate whole
-    nested columns and stop the reader from pruning them; a semi-join on the
-    chosen copy keeps every later projection pushed down to the Parquet
-    scan, so each job reads only the nested fields it uses.
+    nested columns and stop the reader from pruning them, so rows are
+    selected by copy id instead.  The selection removes the complement:
+    the ids of all landed rows (a keys-only scan) minus the wanted ones are
+    the rows to drop (failed deliveries, second copies, blocks not kept),
+    usually a small share of the landing.  The payload is anti-joined with
+    that set, which adaptive execution broadcasts when its measured size
+    allows, so the payload itself is not shuffled; a large set is shuffled
+    like any join.  Every later projection stays pushed down to the scan.
     """
-    return with_copy_id(bundles).join(copies.select(*KEYS, *COPY), [*KEYS, *COPY], "left_semi").drop(*COPY)
+    landed = with_copy_id(bundles)
+    drop = landed.select(*KEYS, *COPY).join(copies.select(*KEYS, *COPY), [*KEYS, *COPY], "left_anti")
+    return landed.join(drop, [*KEYS, *COPY], "left_anti").drop(*COPY)
 
 
 def deliveries(bundles: DataFrame, keys: DataFrame | None = None) -> DataFrame:
