@@ -1,4 +1,4 @@
-"""Chain-order checks over delivered headers, in batch (W1, W2 and reports).
+"""Chain-order checks over delivered headers, in batch.
 
 All of these take valid header rows ``(chain_id, seq, number, hash,
 parent_hash, ...)`` with lower-case hashes.  Links between heights are

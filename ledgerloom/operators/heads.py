@@ -1,4 +1,4 @@
-"""Head announcements and where to resume (S4, S5, W4)."""
+"""Head announcements and where to resume."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Restoring chain order from unordered deliveries (T1 to T3, O1).
+"""Restoring chain order from unordered deliveries.
 
 A node delivers heights out of order, late, twice, and sometimes a rival
 block that later loses.  Per chain, in delivery (``seq``) order:

@@ -1,4 +1,4 @@
-"""Run history reports: progress, stage timings, rate, ETA and health (A1 to A5, W3).
+"""Run history reports: progress, stage timings, rate, ETA and health.
 
 The run writes status samples to ``progress`` and stage durations to
 ``timings``; these functions are plain aggregations over them.  Samples that

@@ -1,4 +1,4 @@
-"""Validation of landed deliveries (P2) and the reports built on it.
+"""Validation of landed deliveries and the reports built on it.
 
 A delivery can be indexed only if all three parts arrived, every value the
 fact tables need is present and well formed, and every receipt and trace

@@ -1,4 +1,4 @@
-"""Combining the three responses of one fetch into a bundle (J1).
+"""Combining the three responses of one fetch into a bundle.
 
 A fetch issues three requests for a height: the block, its receipts and its
 call traces.  When they land as separate response tables, keyed by

@@ -1,4 +1,4 @@
-"""Readers of the landing tables (S1 to S5 read through these).
+"""Readers of the landing tables.
 
 Each table is read with its explicit schema.  ``bundles`` rows that share
 ``(chain_id, seq)`` are copies of one delivery landed twice; :func:`deliveries`

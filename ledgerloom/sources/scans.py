@@ -1,4 +1,4 @@
-"""Range scans of the three parts of landed deliveries (S1 to S3).
+"""Range scans of the three parts of landed deliveries.
 
 Each scan reads one part of each delivery in a height range.  The range
 filter is on the top-level ``number`` column, so it is pushed to the Parquet

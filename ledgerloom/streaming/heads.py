@@ -1,4 +1,4 @@
-"""The latest head per chain, kept up to date from the announcement stream (S4 live).
+"""The latest head per chain, kept up to date from the announcement stream.
 
 A streaming aggregation keeps, per chain, the announcement with the highest
 seq and the highest height seen; its state lives in the checkpoint location,

@@ -1,4 +1,4 @@
-"""Sync status maintained from the progress and timings streams (A1 to A5 live).
+"""Sync status maintained from the progress and timings streams.
 
 Both streams are read as one stream of samples.  Fetch timings written
 twice are dropped by a streaming deduplication (its keys live in the

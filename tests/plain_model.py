@@ -1,4 +1,4 @@
-"""Plain-Python readings of validation, extraction and sequencing, used as test references.
+"""Plain-Python readings of validation, extraction and sequencing, used as test expectations.
 
 Each function follows the written rule one delivery at a time, sharing no
 code with the Spark jobs it checks.

@@ -1,4 +1,4 @@
-"""The batch job and the reports over indexed blocks against the plain-Python references."""
+"""The batch job and the reports over indexed blocks against plain-Python versions."""
 
 import os
 from collections import defaultdict
@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.plans import backfill, indexed_reports
 from ledgerloom.streaming import follow
-from reference_model import expected, kept_blocks, to_bytes
+from plain_model import expected, kept_blocks, to_bytes
 
 
 def per_block(root):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.plans import delivery_reports, sequence_reports
-from reference_model import error_kind, load, to_int
+from plain_model import error_kind, load, to_int
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

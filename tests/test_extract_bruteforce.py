@@ -10,7 +10,7 @@ import os
 import pytest
 
 from ledgerloom.plans import delivery_reports
-from reference_model import expected
+from plain_model import expected
 
 
 def _plain(v):
@@ -36,18 +36,18 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def references(data_dir):
+def expected_rows(data_dir):
     return {f: expected(os.path.join(data_dir, f)) for f in ("sf0.01", "odd")}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("part", sorted(CASES))
-def test_rows_match(spark, data_dir, references, folder, part):
+def test_rows_match(spark, data_dir, expected_rows, folder, part):
     job, shape = CASES[part]
     df = job(spark, os.path.join(data_dir, folder))
     if shape is not None:
         df = shape(df)
     got = _sorted(df.collect())
-    want = _sorted(references[folder][part])
+    want = _sorted(expected_rows[folder][part])
     assert len(got) == len(want)
     assert got == want

@@ -8,7 +8,7 @@ change log and kept blocks must equal the simulation's.
 import random
 
 from ledgerloom.operators import sequencing
-from reference_model import simulate
+from plain_model import simulate
 
 
 def random_chain(rng, chain_id):
