@@ -260,3 +260,20 @@ def test_scans(spark, case):
                None if d["traces"] is None else sum(len(t["trace"] or []) for t in d["traces"]))
               for d in ds]
     assert _rows(delivery_reports.scan_traces(spark, case["root"])) == _sorted(traces)
+
+
+def test_decode_bundles(spark, case):
+    want = []
+    for d in load(case["root"]):
+        if error_kind(d) is not None:
+            continue
+        b = d["block"]
+        n = to_int(b["number"])
+        want.append((
+            d["chain_id"], d["seq"], d["number"], n, b["hash"].lower(),
+            dt.datetime(1970, 1, 1) + dt.timedelta(seconds=to_int(b["timestamp"])), to_int(b["gasUsed"]),
+            len(b["transactions"] or []), len(d["receipts"]),
+            sum(len(r["logs"] or []) for r in d["receipts"]), sum(len(t["trace"] or []) for t in d["traces"]),
+            n == d["number"],
+        ))
+    assert _rows(delivery_reports.decode_bundles(spark, case["root"])) == _sorted(want)
