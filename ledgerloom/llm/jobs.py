@@ -16,8 +16,10 @@ from ledgerloom.llm import (
     byte_bpe,
     char_models,
     compression_classifier,
+    embedding_forest,
     host_rules,
     prefix_tree_join,
+    source_mixing,
     url_rules,
     warc,
     wavelet,
@@ -62,6 +64,17 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9."""
+    return embedding_forest.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of every document in a mix with evened-out sources, languages and topics."""
+    columns = ["doc_id", "source", "lang", "topic", "tokens", "probability", "selected"]
+    return source_mixing.mix(table(spark, folder, "documents")).select(*columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     documents = table(spark, folder, "documents")
