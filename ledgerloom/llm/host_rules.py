@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stored import stored
-from ledgerloom.llm.text_units import window_hashes, word_hashes
+from ledgerloom.llm.text_units import hashed_words, window_hashes
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -35,31 +35,30 @@ def repeated_words(hashes: np.ndarray, width: int = WINDOW) -> int:
     if len(hashes) <= width:
         return 0
     windows = window_hashes(hashes, width)
-    _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    if len(counts) == len(windows):
+    ordered = np.sort(windows)
+    if not (again := ordered[1:][ordered[1:] == ordered[:-1]]).size:
         return 0
-    repeated = counts[which] > 1
+    repeated = np.isin(windows, again)
     edges = np.zeros(len(hashes) + 1, dtype=np.int32)
     edges[: len(windows)] += repeated
     edges[width : width + len(windows)] -= repeated
     return int(np.count_nonzero(np.cumsum(edges)[:-1]))
 
 
-def measure(text: str | None, hashes) -> tuple[int, int, int, int, int, int]:
+def measure(text: str | None) -> tuple[int, int, int, int, int, int]:
     """The measures of one text, in the order of ``MEASURES``; null counts as empty."""
     raw = (text or "").encode()
-    words = raw.split()  # bytes split at the six ASCII white-space characters only
-    if not words:
+    words, _ = hashed_words(raw)
+    if not len(words):
         return 0, 0, 0, 0, 0, 0
     lines = [line for line in raw.split(b"\n") if line.strip()]
-    found = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     return (
         len(words),
         len(text) - (len(raw) - len(raw.translate(None, SPACES))),
         len(raw) - len(raw.translate(None, SYMBOLS)),
         len(lines),
         len(lines) - len(set(lines)),
-        repeated_words(found),
+        repeated_words(words),
     )
 
 
@@ -68,9 +67,8 @@ def measures(text: str) -> Column:
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
     def batches(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = word_hashes()
         for column in columns:
-            yield pd.DataFrame([measure(t, hashes) for t in column], columns=names)
+            yield pd.DataFrame([measure(t) for t in column], columns=names)
 
     # Declared as not deterministic so that the planner computes the measures once.
     return F.pandas_udf(batches, MEASURES).asNondeterministic()(text)

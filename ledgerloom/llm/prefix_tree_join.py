@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import components
 from ledgerloom.llm.stored import stored
-from ledgerloom.llm.text_units import map_batches, window_hashes, word_hashes
+from ledgerloom.llm.text_units import hashed_words, map_batches, slices, window_hashes
 
 #: Similarity from which documents link, in per cent.
 MIN_PERCENT = 75
 WIDTH = 5
 #: Documents verified against one other in one group.
-BLOCK = 256
+BLOCK = 128
 #: N-grams that a tree node holds.
 SEGMENT = 16
 #: Bits of the filter that keeps n-grams of single documents out of the second look.  It
@@ -39,16 +39,21 @@ FILTER_BITS = 1 << 26
 FREQUENT = 1 << 17
 
 
-def ngrams(text: str | None, hashes, width: int = WIDTH) -> np.ndarray:
-    """The distinct hashed n-grams of a text's words, A-Z in lower case.
+def ngrams(text: str | None, width: int = WIDTH) -> np.ndarray:
+    """The distinct n-grams of a text's words, A-Z in lower case, as ascending numbers.
 
-    A text with fewer words has one, the whole sequence; one without words has none.
+    A number has the n-gram's length above its hash, the longest first: long words are
+    rare, so n-grams found in single documents mostly come before those found in many.
+    A text with fewer words has one n-gram, the whole sequence; one without words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    found = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-    return np.unique(window_hashes(found, min(width, len(words))))
+    words, sizes = hashed_words((text or "").encode().lower())
+    if not len(words):
+        return words
+    width = min(width, len(words))
+    total = np.concatenate([[0], np.cumsum(sizes)])
+    brief = np.uint64(63) - np.minimum(total[width:] - total[:-width], 63).astype(np.uint64)
+    found = np.sort(brief << np.uint64(50) | window_hashes(words, width) >> np.uint64(14))
+    return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
 
 def prefix_length(size: int, percent: int = MIN_PERCENT) -> int:
@@ -61,25 +66,23 @@ def linked(common: int, size: int, other: int, percent: int = MIN_PERCENT) -> bo
 
 
 class GlobalOrder:
-    """Turns n-gram hashes into sortable keys: rare first, then by hash."""
+    """Puts n-grams that many documents share behind all others, the most frequent last."""
 
     def __init__(self, frequent: list[tuple[int, int]]):
         frequent = sorted(frequent)
-        self.hashes = np.array([h for h, _ in frequent], dtype=np.int64).view(np.uint64)
-        by_hash = np.argsort(self.hashes)
-        self.hashes = self.hashes[by_hash]
+        self.grams = np.array([gram for gram, _ in frequent], dtype=np.uint64)
         # Quarter powers of two tell frequencies well enough apart.
         levels = [min(126, 1 + int(4 * np.log2(max(1, count)))) for _, count in frequent]
-        self.levels = np.array(levels, dtype=np.uint64)[by_hash]
+        self.levels = np.array(levels, dtype=np.uint64) << np.uint64(56)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        """The n-grams' keys in ascending order; they fit signed 64-bit integers."""
-        keys = grams >> np.uint64(8)
-        if len(self.hashes) and len(grams):
-            at = np.minimum(np.searchsorted(self.hashes, grams), len(self.hashes) - 1)
-            known = self.hashes[at] == grams
-            keys[known] |= self.levels[at[known]] << np.uint64(56)
-        return np.sort(keys).astype(np.int64)
+        """The keys of ascending n-grams, ascending too; they fit signed 64-bit integers."""
+        if len(self.grams) and len(grams):
+            at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+            known = self.grams[at] == grams
+            if known.any():
+                grams = np.sort(np.where(known, grams | self.levels[at], grams))
+        return grams.astype(np.int64)
 
 
 class PrefixTree:
@@ -131,15 +134,14 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
     """
 
     def task():
-        hashes = word_hashes()
 
         def batch(rows: pa.RecordBatch) -> dict:
-            sets = [ngrams(t, hashes) for t in rows.column(1).to_pylist()]
+            sets = [ngrams(t) for t in rows.column(1).to_pylist()]
             grams, counts = np.unique(np.concatenate(sets), return_counts=True)
             often = counts >= 4
             shared = [
                 {"gram": g, "times": c}
-                for g, c in zip(grams[often].view(np.int64).tolist(), counts[often].tolist(), strict=True)
+                for g, c in zip(grams[often].tolist(), counts[often].tolist(), strict=True)
             ]
             ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
             return {
@@ -161,7 +163,7 @@ def _slots(keys: np.ndarray) -> np.ndarray:
 
 
 def _filter(keys: DataFrame) -> np.ndarray:
-    """A bit for each slot that one of the keys falls in; each task builds its own part."""
+    """A bit for each slot that a key of the only column falls in; each task builds a part."""
     parts = 16
     width = FILTER_BITS // parts
 
@@ -179,87 +181,117 @@ def _filter(keys: DataFrame) -> np.ndarray:
     def part_of(keys: pd.Series) -> pd.Series:
         return pd.Series((_slots(keys.to_numpy()) // np.uint64(width)).astype(np.int32))
 
-    dealt = keys.select("key").repartitionById(parts, part_of("key"))
+    dealt = keys.repartitionById(parts, part_of(keys.columns[0]))
     out = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     for part, bits in dealt.mapInArrow(build, "part bigint, bits binary").collect():
         out[part * width // 8 : (part + 1) * width // 8] = np.frombuffer(bits, dtype=np.uint8)
     return out
 
 
+def _in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Which keys may have been put in the filter; those that have been always are."""
+    slots = _slots(keys)
+    shifts = (np.uint64(7) - (slots & np.uint64(7))).astype(np.uint8)
+    return (bits[(slots >> np.uint64(3)).astype(np.int64)] >> shifts & 1).astype(bool)
+
+
 def _prefixes(documents: DataFrame, text: str, order: GlobalOrder, percent: int) -> DataFrame:
-    """The leading keys of every document: ``key``, ``place`` in the order and ``set_id``."""
+    """The leading keys of every document: ``key`` and ``set_id``."""
     shared = documents.sparkSession.sparkContext.broadcast(order)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
-        for batch in batches:
+        for batch in slices(batches):
             keys, sizes, ids = [], [], []
             for content in batch.column(0).to_pylist():
-                grams = ngrams(content, hashes)
+                grams = ngrams(content)
                 if len(grams):
                     keys.append(shared.value.keys(grams)[: prefix_length(len(grams), percent)])
                     sizes.append(len(keys[-1]))
                     ids.append(xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63))
             if keys:
-                places = np.concatenate([np.arange(n, dtype=np.int64) for n in sizes])
-                columns = [np.concatenate(keys), places, np.repeat(np.array(ids, dtype=np.int64), sizes)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["key", "place", "set_id"])
+                columns = [np.concatenate(keys), np.repeat(np.array(ids, dtype=np.int64), sizes)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["key", "set_id"])
 
-    return documents.select(text).mapInArrow(build, "key bigint, place bigint, set_id bigint")
+    return documents.select(text).mapInArrow(build, "key bigint, set_id bigint")
 
 
 def _members(
-    documents: DataFrame, key: str, text: str, order: GlobalOrder, bits: np.ndarray, percent: int
+    documents: DataFrame, text: str, order: GlobalOrder, bits: np.ndarray, percent: int
 ) -> DataFrame:
     """Documents with a leading key that may be shared: those keys, their places and the set."""
     shared = documents.sparkSession.sparkContext.broadcast((order, bits))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = word_hashes()
         order, bits = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
-            for doc, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                grams = ngrams(content, hashes)
+            for content in batch.column(0).to_pylist():
+                grams = ngrams(content)
                 if not len(grams):
                     continue
                 keys = order.keys(grams)
                 first = keys[: prefix_length(len(keys), percent)]
-                slots = _slots(first)
-                places = np.flatnonzero(bits[(slots >> np.uint64(3)).astype(np.int64)] >> (7 - (slots & np.uint64(7))).astype(np.uint8) & 1)
+                places = np.flatnonzero(_in_filter(first, bits))
                 if len(places):
                     set_id = xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
-                    rows.append((doc, set_id, len(keys), first[places], places, keys.tobytes()))
+                    rows.append((set_id, len(keys), first[places], places, keys.tobytes()))
             if rows:
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
     listed = pa.list_(pa.int64())
     schema = pa.schema(
-        [("doc", to_arrow_type(documents.schema[key].dataType)), ("set_id", pa.int64()), ("size", pa.int64())]
-        + [("keys", listed), ("places", listed), ("content", pa.binary())]
+        [("set_id", pa.int64()), ("size", pa.int64()), ("keys", listed), ("places", listed), ("content", pa.binary())]
     )
-    kind = documents.schema[key].dataType.simpleString()
-    ddl = f"doc {kind}, set_id bigint, size bigint, keys array<bigint>, places array<bigint>, content binary"
-    return documents.select(key, text).mapInArrow(build, ddl)
+    ddl = "set_id bigint, size bigint, keys array<bigint>, places array<bigint>, content binary"
+    return documents.select(text).mapInArrow(build, ddl)
+
+
+def _contents(sets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sets named by the only column of ``wanted``, each once, and maybe a few others."""
+    bits = sets.sparkSession.sparkContext.broadcast(_filter(wanted))
+
+    @F.pandas_udf("boolean")
+    def may_be_wanted(ids: pd.Series) -> pd.Series:
+        return pd.Series(_in_filter(ids.to_numpy(), bits.value))
 
+    return sets.where(may_be_wanted("set_id")).select("set_id", "content").dropDuplicates(["set_id"])
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def promising(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs that share too few of their leading keys.
+
+    Whatever else two sets share lies behind the leading keys of one of them.
+    """
+    a, b = (heads.select(*(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "size", "keys"))) for side in "ab")
+    common = F.size(F.array_intersect("keys_a", "keys_b"))
+    behind = F.ceil(F.greatest("size_a", "size_b") * percent / 100) - 1
+    most = F.least(common + behind, "size_a", "size_b")
+    return (
+        pairs.select(F.col("hub").alias("set_id_a"), F.col("set_id").alias("set_id_b"))
+        .distinct()
+        .join(a, "set_id_a")
+        .join(b, "set_id_b")
+        .where(100 * most >= percent * (F.col("size_a") + F.col("size_b") - most))
+        .select(F.col("set_id_a").alias("hub"), F.col("set_id_b").alias("set_id"))
+    )
+
+
+def verify(pairs: DataFrame, heads: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (``hub``, ``set_id``), those whose sets link.
 
     The partners of one hub are split into blocks; each block becomes a tree that the
     hub's set walks through.
     """
-    pairs = stored(pairs.select("hub", "set_id").distinct(), "candidates")
+    pairs = stored(promising(pairs, heads, percent), "candidates")
     counts = pairs.groupBy("hub").agg(F.count(F.lit(1)).alias("partners"))
     blocks = F.ceil(F.col("partners") / F.lit(BLOCK))
     dealt = pairs.join(counts, "hub").select("hub", "set_id", F.pmod(F.xxhash64("set_id"), blocks).alias("block"))
     hubs = counts.select(
         "hub", F.col("hub").alias("set_id"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")
     )
-    rows = dealt.union(hubs).join(sets, "set_id")
+    wanted = pairs.select("hub").union(pairs.select("set_id"))
+    rows = dealt.union(hubs).join(_contents(members, wanted), "set_id")
 
     def walk(group: pa.Table) -> pa.Table:
         hub = group.column("hub")[0].as_py()
@@ -299,48 +331,48 @@ def join_similar(
     )
     order = GlobalOrder([tuple(row) for row in frequent.collect()])
 
-    # Keys that at least two different sets have in front, with the set where the key
-    # comes earliest: the one with the fewest n-grams of its own.
+    # Keys that at least two different sets have in front.
     keys = stored(
         _prefixes(documents, text, order, percent)
         .groupBy("key")
-        .agg(
-            F.min("set_id").alias("least"),
-            F.max("set_id").alias("most"),
-            F.min(F.struct("place", "set_id")).alias("first"),
-        )
+        .agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
         .where("least < most")
-        .select("key", F.col("first.set_id").alias("hub")),
+        .select("key"),
         "shared-keys",
     )
-    members = stored(_members(documents, key, text, order, _filter(keys), percent), "members")
-    one_each = marks.where("set_id is not null").groupBy("set_id").agg(F.min("doc").alias("doc"))
-    one_each = stored(one_each, "distinct-sets")
-    distinct = members.join(one_each, ["set_id", "doc"], "left_semi")
-    sets = distinct.select("set_id", "content").dropDuplicates(["set_id"])
+    members = stored(_members(documents, text, order, _filter(keys), percent), "members")
+    heads = members.select("set_id", "size", "keys", "places").dropDuplicates(["set_id"])
+    heads = stored(heads, "leading-keys")
     places = stored(
-        distinct.select("set_id", "size", F.explode(F.arrays_zip("keys", "places")).alias("at"))
+        heads.select("set_id", "size", F.explode(F.arrays_zip("keys", "places")).alias("at"))
         .select("set_id", "size", F.col("at.keys").alias("key"), F.col("at.places").alias("place"))
         .join(keys, "key"),
         "places",
     )
 
-    links = stored(verify(places.where("hub != set_id"), sets, percent), "near-copies")
-    labels = components(links, "hub", "set_id")
-    apart = places.join(labels, places.set_id == labels.id, "left").select(
-        "key", "set_id", "size", "place", F.coalesce("component", "set_id").alias("label")
-    )
-    mixed = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    apart = stored(apart.join(mixed.select("key"), "key", "left_semi"), "still-apart")
-    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{s}") for c in apart.columns[1:])) for s in "ab")
-    # With this key the first in common, no more than the rest of either set is shared.
+    # First each key's sets are compared with the one in which the key comes earliest: it
+    # has the fewest n-grams of its own, so most near copies link with it.
+    hubs = places.groupBy("key").agg(F.min(F.struct("place", "set_id", "size")).alias("hub"))
+    hubs = hubs.select("key", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("place", "set_id", "size")))
+    members_a = places.select("key", *(F.col(c).alias(f"{c}_a") for c in ("place", "set_id", "size")))
+    # With a key the first in common, no more than the rest of either set is shared.
     most = F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b"))
-    near = (F.col("label_a") != F.col("label_b")) & (F.col("set_id_a") < F.col("set_id_b"))
-    near &= 100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
-    rest = left.join(right, (left.key == right.key) & near).select(
-        F.col("set_id_a").alias("hub"), F.col("set_id_b").alias("set_id")
+    near = (F.col("set_id_a") != F.col("set_id_b")) & (
+        100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
     )
-    labels = components(links.union(verify(rest, sets, percent)), "hub", "set_id")
+    pair = (F.col("set_id_b").alias("hub"), F.col("set_id_a").alias("set_id"))
+    links = stored(verify(members_a.join(hubs, "key").where(near).select(*pair), heads, members, percent), "near-copies")
+
+    # Then all sets that share a key and are still apart are compared with each other.
+    labels = components(links, "hub", "set_id").withColumnRenamed("id", "set_id")
+    apart = places.join(labels, "set_id", "left").withColumn("label", F.coalesce("component", "set_id"))
+    mixed = apart.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    columns = ("place", "set_id", "size", "label")
+    apart = stored(apart.join(mixed, "key", "left_semi").select("key", *columns), "still-apart")
+    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
+    near &= (F.col("label_a") != F.col("label_b")) & (F.col("set_id_a") > F.col("set_id_b"))
+    rest = left.join(right, "key").where(near).select(*pair)
+    labels = components(links.union(verify(rest, heads, members, percent)), "hub", "set_id")
 
     classes = marks.select("doc", "size", "set_id").join(labels, marks.set_id == labels.id, "left")
     classes = classes.select("doc", "size", F.coalesce("component", "set_id").alias("class"))

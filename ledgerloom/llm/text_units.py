@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,9 +37,37 @@ class Memo(dict):
         return value
 
 
-def word_hashes(limit: int = 1 << 20) -> Memo:
-    """A memo from a word's bytes to its 64-bit hash."""
-    return Memo(xxhash.xxh3_64_intdigest, limit)
+_STEP = 0x9E3779B97F4A7C15
+_IS_SPACE = np.zeros(256, dtype=bool)
+_IS_SPACE[list(b" \t\n\r\x0b\x0c")] = True
+
+
+@functools.lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the step and of its inverse modulo 2**64."""
+    steps = (np.full(size, value, dtype=np.uint64) for value in (_STEP, pow(_STEP, -1, 1 << 64)))
+    return tuple(np.cumprod(s) for s in steps)
+
+
+def hashed_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and the length of each word between ASCII white space.
+
+    A word's hash is a polynomial of its bytes.  It comes from running sums over the whole
+    text, so no word is handled on its own.
+    """
+    data = np.frombuffer(raw, dtype=np.uint8)
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    powers, inverses = _powers(1 << max(12, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * inverses[starts]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(32)
+    return hashes, ends - starts
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -55,6 +83,13 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into small ones, so that few texts are unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(
     frame: DataFrame,
     columns: list[str],
@@ -69,16 +104,15 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = task()
-        for batch in batches:
-            if batch.num_rows:
-                made = apply(batch)
-                columns_made = [made[field.name] for field in arrow]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        values if isinstance(values, pa.Array) else pa.array(values, field.type)
-                        for field, values in zip(arrow, columns_made, strict=True)
-                    ],
-                    schema=arrow,
-                )
+        for batch in slices(batches):
+            made = apply(batch)
+            columns_made = [made[field.name] for field in arrow]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    values if isinstance(values, pa.Array) else pa.array(values, field.type)
+                    for field, values in zip(arrow, columns_made, strict=True)
+                ],
+                schema=arrow,
+            )
 
     return frame.select(*columns).mapInArrow(run, schema)

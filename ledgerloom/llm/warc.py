@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shards import OpenFile, by_ranges, shard_count, store_of, write_files
+from ledgerloom.llm.text_units import slices
 
 #: Shorter payloads are always written in full: a reference would hardly save anything.
 MIN_REVISIT_BYTES = 1000
@@ -126,15 +127,15 @@ def write_warc(
     revisits = large.join(originals, "digest").where("page_id < refers_to").distinct()
     # The small table of revisits travels as rows beside the pages, so that the payloads
     # are shuffled once; each of its rows sorts just before its page.
-    both = rows.select("page_id", F.sha1("html").alias("digest"), F.lit(1).alias("is_page"), "url", "html", F.lit(None).cast("long").alias("refers_to")).unionByName(
-        revisits.select("page_id", "digest", F.lit(0).alias("is_page"), "refers_to"), allowMissingColumns=True
-    )
+    revisits = revisits.select("page_id", "digest", F.lit(0).alias("is_page"), "refers_to")
+    both = rows.select("*", F.sha1("html").alias("digest"), F.lit(1).alias("is_page"))
+    both = both.unionByName(revisits, allowMissingColumns=True)
     order = ["page_id", "digest", "is_page", "url"]
     shards = by_ranges(both, "page_id", count, shard_count(total or 0, shard_bytes), order)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, revisit = None, (None, None, None)
-        for batch in batches:
+        for batch in slices(batches, 200):
             for row in batch.to_pylist():
                 if not row["is_page"]:
                     revisit = (row["page_id"], row["digest"], row["refers_to"])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shards import OpenFile, by_ranges, shard_count, store_of, write_files
+from ledgerloom.llm.text_units import slices
 
 MAGIC = b"WAVELET1"
 #: Bits between two entries of the directory.
@@ -241,7 +242,7 @@ def write_tokens(
             out.write(pack(keys, np.array([len(t) // 4 for t in texts]), ids), len(keys), len(ids))
             return out.close()
 
-        for batch in batches:
+        for batch in slices(batches):
             found = words.encode(batch.column("text").to_pylist())
             rows = zip(batch.column("shard").to_pylist(), batch.column("key").to_pylist(), found, strict=True)
             for at, key_, ids in rows:
@@ -285,8 +286,8 @@ def read_tokens(manifest: DataFrame, folder: str, key: str = "doc_id") -> DataFr
                     keys, sizes, matrix = unpack(stream.read())
                 ids = matrix.unpack().astype("<u4")
                 ends = np.cumsum(sizes)
-                for at in range(0, len(keys), 5000):
-                    part = slice(at, at + 5000)
+                for at in range(0, len(keys), 1000):
+                    part = slice(at, at + 1000)
                     texts = [ids[e - n : e].tobytes() for e, n in zip(ends[part], sizes[part], strict=True)]
                     begun = row["start"] + ends[part] - sizes[part]
                     columns = [keys[part], begun, sizes[part], texts]
