@@ -169,7 +169,7 @@ def delivery_lag(heads: DataFrame) -> DataFrame:
     )
 
 
-def canonical_chain_walk(heads: DataFrame, max_rounds: int = 64) -> DataFrame:
+def canonical_chain_walk(heads: DataFrame) -> DataFrame:
     """Follow parent links back from each chain's highest delivered block.
 
     One node per distinct (chain, hash).  The walk is computed by pointer
@@ -197,7 +197,7 @@ def canonical_chain_walk(heads: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint(eager=True)
     path = start.checkpoint(eager=True)
     step = 1
-    for _ in range(max_rounds):
+    while True:
         hop = (
             path.join(jump, ["chain_id", "hash"])
             .select("chain_id", F.col("up").alias("hash"), (F.col("depth") + step).alias("depth"))

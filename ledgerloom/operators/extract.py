@@ -73,7 +73,11 @@ def matched_receipts(valid: DataFrame) -> DataFrame:
         F.coalesce(F.col("block.transactions"), F.array()).alias("__txs"),
         F.coalesce(receipts, F.array()).alias("__rs"),
     )
-    txmap = F.map_from_arrays(F.transform(F.col("__txs"), lambda t: F.lower(t["hash"])), F.col("__txs"))
+    # A block that lists a transaction twice keeps its first entry: map keys must differ.
+    hashes = F.transform(F.col("__txs"), lambda t: F.lower(t["hash"]))
+    first = F.filter(F.col("__txs"), lambda t, i: F.array_position(hashes, F.lower(t["hash"])) == i + 1)
+    txs = F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.col("__txs")).otherwise(first)
+    txmap = F.map_from_arrays(F.transform(txs, lambda t: F.lower(t["hash"])), txs)
     pairs = F.filter(
         F.transform(
             F.col("__rs"),

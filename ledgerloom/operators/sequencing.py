@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import ordering
@@ -238,22 +238,30 @@ def current_checkpoints(checkpoints: DataFrame) -> DataFrame:
     )
 
 
-def arrivals_from_heads(heads: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Valid deliveries above each chain's current checkpoint, as header rows.
+def with_checkpoints(heads: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Add each chain's current checkpoint as ckpt_number and ckpt_hash, null without one.
 
-    ``heads`` holds (chain_id, seq, number, hash, parent_hash) with lower-case
-    hashes and the block's own height.  Adds ckpt_number and ckpt_hash.  The
-    checkpoint side has one row per chain; the optimizer broadcasts it when
+    The checkpoint side has one row per chain; the optimizer broadcasts it when
     its measured size allows and shuffles otherwise.
     """
     cp = current_checkpoints(checkpoints).select(
         "chain_id", F.col("block_number").alias("ckpt_number"), F.lower("block_hash").alias("ckpt_hash")
     )
-    return (
-        heads.select("chain_id", "seq", "number", "hash", "parent_hash")
-        .join(cp, "chain_id", "left")
-        .where(F.col("ckpt_number").isNull() | (F.col("number") > F.col("ckpt_number")))
-    )
+    return heads.join(cp, "chain_id", "left")
+
+
+def above_checkpoint() -> Column:
+    return F.col("ckpt_number").isNull() | (F.col("number") > F.col("ckpt_number"))
+
+
+def arrivals_from_heads(heads: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Valid deliveries above each chain's current checkpoint, as header rows.
+
+    ``heads`` holds (chain_id, seq, number, hash, parent_hash) with lower-case
+    hashes and the block's own height.  Adds ckpt_number and ckpt_hash.
+    """
+    heads = heads.select("chain_id", "seq", "number", "hash", "parent_hash")
+    return with_checkpoints(heads, checkpoints).where(above_checkpoint())
 
 
 def with_candidates(arr: DataFrame) -> DataFrame:

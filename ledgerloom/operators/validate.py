@@ -85,6 +85,7 @@ def _log_ok(lg: Column) -> Column:
         & _req_b(lg["address"])
         & _req_b(lg["data"])
         & ~_any_bad(lg["topics"], _req_b)
+        & (F.size(F.coalesce(lg["topics"], F.array())) <= 4)
     )
 
 
@@ -143,7 +144,6 @@ def trace_hashes(traces: Column) -> Column:
 
 def _malformed_detail(b: Column, receipts: Column, traces: Column) -> Column:
     txs = F.coalesce(b["transactions"], F.array())
-    hashes = tx_hashes(b)
     # Transactions that are malformed or incomplete; complete fields are needed
     # only for transactions that a receipt refers to.
     bad_format = F.exists(txs, lambda t: ~_tx_format_ok(t))
@@ -151,7 +151,6 @@ def _malformed_detail(b: Column, receipts: Column, traces: Column) -> Column:
     return (
         F.when(~_header_ok(b), F.lit("malformed block header"))
         .when(bad_format, F.lit("malformed transaction"))
-        .when(F.size(F.array_distinct(hashes)) != F.size(hashes), F.lit("duplicate transaction hash"))
         .when(_any_bad(receipts, _receipt_ok), F.lit("malformed receipt or log"))
         .when(
             _ok(F.arrays_overlap(incomplete, receipt_hashes(receipts))),
@@ -244,7 +243,10 @@ def duplicate_landings(bundles: DataFrame) -> DataFrame:
     carries one small value per row instead of the payload.
     """
     payload = [c for c in bundles.columns if c not in ("chain_id", "seq")]
-    full = F.sha2(F.to_json(F.struct(*[F.col(c) for c in payload])), 256)
+    # JSON cuts times to milliseconds, so they are turned into text first.
+    times = {name for name, kind in bundles.dtypes if kind.startswith("timestamp")}
+    exact = [F.col(c).cast("string").alias(c) if c in times else F.col(c) for c in payload]
+    full = F.sha2(F.to_json(F.struct(*exact)), 256)
     return (
         bundles.select("chain_id", "seq", "number", full.alias("h"))
         .groupBy("chain_id", "seq")

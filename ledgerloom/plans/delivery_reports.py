@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import hex as hx
 from ledgerloom.operators import chain, extract, heads, validate
-from ledgerloom.plans.indexing import ChainIndex, delivery_index, valid_heads
-from ledgerloom.session import checkpoint_root
+from ledgerloom.plans.indexing import ChainIndex
+from ledgerloom.session import checkpoint_root, work_dir
 from ledgerloom.sources import scans
 from ledgerloom.sources.landing import deliveries, read_table
 
@@ -43,11 +43,11 @@ def scan_traces(spark: SparkSession, root: str, lo: int | None = None, hi: int |
 
 
 def validate_bundles(spark: SparkSession, root: str) -> DataFrame:
-    """Failing deliveries with the first failed check and a reason."""
-    ix = _index(spark, root)
-    return ix.index.where(F.col("error_kind").isNotNull()).select(
-        "chain_id", "seq", "number", "error_kind", "error_detail"
-    )
+    """Write failing deliveries, with the first failed check and a reason, to a quarantine table."""
+    failing = _index(spark, root).index.where(F.col("error_kind").isNotNull())
+    target = work_dir(spark, "quarantine")
+    failing.select("chain_id", "seq", "number", "error_kind", "error_detail").write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def fetch_error_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -175,11 +175,6 @@ def contiguous_prefix(spark: SparkSession, root: str) -> DataFrame:
     return chain.contiguous_prefix(chain.check_parent_links(ix.valid, ix.checkpoints))
 
 
-def standalone_index(spark: SparkSession, root: str) -> DataFrame:
-    """The validated delivery index itself (keys, header fields and verdicts)."""
-    return valid_heads(delivery_index(_bundles(spark, root)))
-
-
 def canonical_chain_walk(spark: SparkSession, root: str) -> DataFrame:
     """The chain of parent links from each chain's highest valid delivery, with depth."""
     return chain.canonical_chain_walk(_index(spark, root).valid)

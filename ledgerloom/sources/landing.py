@@ -23,15 +23,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def stream_path(root: str, name: str) -> str:
-    """Path for a file stream over landing table ``name``.
-
-    A landing folder ``<root>/<name>`` is streamed as it grows; a single
-    ``<name>.parquet`` file is addressed through a glob, since the file
-    stream source lists folders and patterns, not single files.
-    """
-    folder = os.path.join(root, name)
-    if os.path.isdir(folder):
-        return folder
+    """The same location for a file stream, which takes a single file as a pattern only."""
     return os.path.join(root, f"{name}.parque[t]")
 
 
