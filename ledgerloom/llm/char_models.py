@@ -33,7 +33,8 @@ def letters(text: str | None) -> list[str]:
 
 def _hashed(grams: list[str]) -> np.ndarray:
     """Hashes of n-grams of one length, as ``_rolling`` gives them."""
-    codes = np.array([[ord(c) for c in g] for g in grams], dtype=np.uint64).reshape(len(grams), -1)
+    codes = np.array([[ord(c) for c in g] for g in grams], dtype=np.uint64)
+    codes = codes.reshape(len(grams), len(grams[0]) if grams else 0)
     out = np.zeros(len(grams), dtype=np.uint64)
     for k in range(codes.shape[1]):
         out = out * _PRIME + codes[:, k] + np.uint64(1)
@@ -229,7 +230,7 @@ def identify(
             texts = [letters(t) for t in documents.column(1).to_pylist()]
             fresh = list(dict.fromkeys(w for words in texts for w in words if w not in rows))
             rows.update(zip(fresh, range(len(rows), len(rows) + len(fresh)), strict=True))
-            if fresh:
+            if fresh and known.languages:
                 scores = np.concatenate([scores, known.score_words(fresh)])
             out = []
             for words in texts:
