@@ -56,7 +56,7 @@ def _plain_measures(text):
     return (
         len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines),
         len(lines) - len(set(lines)), len(repeated),
-    )
+    )
 
 
 def test_text_measures():
