@@ -13,6 +13,7 @@ rest, and only documents that are still apart are compared pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,11 @@ def prefix_length(size: int, percent: int = MIN_PERCENT) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def _set_id(grams: np.ndarray) -> int:
+    """A signed 64-bit hash of a whole set."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
 def linked(common: int, size: int, other: int, percent: int = MIN_PERCENT) -> bool:
     return 100 * common >= percent * (size + other - common)
 
@@ -143,7 +149,7 @@ def signatures(documents: DataFrame, key: str, text: str) -> DataFrame:
                 {"gram": g, "times": c}
                 for g, c in zip(grams[often].tolist(), counts[often].tolist(), strict=True)
             ]
-            ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            ids = [_set_id(s) if len(s) else None for s in sets]
             return {
                 "doc": rows.column(0),
                 "size": list(map(len, sets)),
@@ -207,7 +213,7 @@ def _prefixes(documents: DataFrame, text: str, order: GlobalOrder, percent: int)
                 if len(grams):
                     keys.append(shared.value.keys(grams)[: prefix_length(len(grams), percent)])
                     sizes.append(len(keys[-1]))
-                    ids.append(xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63))
+                    ids.append(_set_id(grams))
             if keys:
                 columns = [np.concatenate(keys), np.repeat(np.array(ids, dtype=np.int64), sizes)]
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["key", "set_id"])
@@ -215,10 +221,8 @@ def _prefixes(documents: DataFrame, text: str, order: GlobalOrder, percent: int)
     return documents.select(text).mapInArrow(build, "key bigint, set_id bigint")
 
 
-def _members(
-    documents: DataFrame, text: str, order: GlobalOrder, bits: np.ndarray, percent: int
-) -> DataFrame:
-    """Documents with a leading key that may be shared: those keys, their places and the set."""
+def _heads(documents: DataFrame, text: str, order: GlobalOrder, bits: np.ndarray, percent: int) -> DataFrame:
+    """Sets with a leading key that may be shared: those keys and their places."""
     shared = documents.sparkSession.sparkContext.broadcast((order, bits))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,33 +233,53 @@ def _members(
                 grams = ngrams(content)
                 if not len(grams):
                     continue
-                keys = order.keys(grams)
-                first = keys[: prefix_length(len(keys), percent)]
+                first = order.keys(grams)[: prefix_length(len(grams), percent)]
                 places = np.flatnonzero(_in_filter(first, bits))
                 if len(places):
-                    set_id = xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
-                    rows.append((set_id, len(keys), first[places], places, keys.tobytes()))
+                    rows.append((_set_id(grams), len(grams), first[places], places))
             if rows:
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     listed = pa.list_(pa.int64())
-    schema = pa.schema(
-        [("set_id", pa.int64()), ("size", pa.int64()), ("keys", listed), ("places", listed), ("content", pa.binary())]
-    )
-    ddl = "set_id bigint, size bigint, keys array<bigint>, places array<bigint>, content binary"
-    return documents.select(text).mapInArrow(build, ddl)
-
-
-def _contents(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The sets named by the only column of ``wanted``, each once, and maybe a few others."""
-    bits = sets.sparkSession.sparkContext.broadcast(_filter(wanted))
-
-    @F.pandas_udf("boolean")
-    def may_be_wanted(ids: pd.Series) -> pd.Series:
-        return pd.Series(_in_filter(ids.to_numpy(), bits.value))
-
-    return sets.where(may_be_wanted("set_id")).select("set_id", "content").dropDuplicates(["set_id"])
+    schema = pa.schema([("set_id", pa.int64()), ("size", pa.int64()), ("keys", listed), ("places", listed)])
+    ddl = "set_id bigint, size bigint, keys array<bigint>, places array<bigint>"
+    return documents.select(text).mapInArrow(build, ddl).dropDuplicates(["set_id"])
+
+
+@dataclass
+class SetReader:
+    """Makes ordered sets anew from the texts, for the few that are to be verified."""
+
+    documents: DataFrame
+    key: str
+    text: str
+    marks: DataFrame
+    order: GlobalOrder
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """The sets named by the column ``set_id``, each once, and maybe a few others.
+
+        Of all documents with a set, only the one with the smallest key is read.
+        """
+        chosen = self.marks.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc").alias("doc"))
+        bits = _filter(chosen.select(F.xxhash64("doc").alias("mark")))
+        shared = self.documents.sparkSession.sparkContext.broadcast((self.order, bits))
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            order, bits = shared.value
+            for batch in slices(batches):
+                named = batch.filter(pa.array(_in_filter(batch.column(0).to_numpy(), bits)))
+                sets = [g for g in map(ngrams, named.column(1).to_pylist()) if len(g)]
+                if sets:
+                    columns = [
+                        pa.array(list(map(_set_id, sets)), pa.int64()),
+                        pa.array([order.keys(g).tobytes() for g in sets], pa.binary()),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=["set_id", "content"])
+
+        texts = self.documents.select(F.xxhash64(self.key).alias("mark"), F.col(self.text).alias("text"))
+        return texts.mapInArrow(build, "set_id bigint, content binary").dropDuplicates(["set_id"])
 
 
 def promising(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
@@ -277,7 +301,7 @@ def promising(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def verify(pairs: DataFrame, heads: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, heads: DataFrame, sets: SetReader, percent: int) -> DataFrame:
     """Of the pairs (``hub``, ``set_id``), those whose sets link.
 
     The partners of one hub are split into blocks; each block becomes a tree that the
@@ -290,8 +314,8 @@ def verify(pairs: DataFrame, heads: DataFrame, members: DataFrame, percent: int)
     hubs = counts.select(
         "hub", F.col("hub").alias("set_id"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")
     )
-    wanted = pairs.select("hub").union(pairs.select("set_id"))
-    rows = dealt.union(hubs).join(_contents(members, wanted), "set_id")
+    wanted = pairs.select(F.col("hub").alias("set_id")).union(pairs.select("set_id"))
+    rows = dealt.union(hubs).join(sets.read(wanted), "set_id")
 
     def walk(group: pa.Table) -> pa.Table:
         hub = group.column("hub")[0].as_py()
@@ -340,9 +364,8 @@ def join_similar(
         .select("key"),
         "shared-keys",
     )
-    members = stored(_members(documents, text, order, _filter(keys), percent), "members")
-    heads = members.select("set_id", "size", "keys", "places").dropDuplicates(["set_id"])
-    heads = stored(heads, "leading-keys")
+    heads = stored(_heads(documents, text, order, _filter(keys), percent), "leading-keys")
+    sets = SetReader(documents, key, text, marks, order)
     places = stored(
         heads.select("set_id", "size", F.explode(F.arrays_zip("keys", "places")).alias("at"))
         .select("set_id", "size", F.col("at.keys").alias("key"), F.col("at.places").alias("place"))
@@ -361,7 +384,7 @@ def join_similar(
         100 * most >= percent * (F.col("size_a") + F.col("size_b") - most)
     )
     pair = (F.col("set_id_b").alias("hub"), F.col("set_id_a").alias("set_id"))
-    links = stored(verify(members_a.join(hubs, "key").where(near).select(*pair), heads, members, percent), "near-copies")
+    links = stored(verify(members_a.join(hubs, "key").where(near).select(*pair), heads, sets, percent), "near-copies")
 
     # Then all sets that share a key and are still apart are compared with each other.
     labels = components(links, "hub", "set_id").withColumnRenamed("id", "set_id")
@@ -372,7 +395,7 @@ def join_similar(
     left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
     near &= (F.col("label_a") != F.col("label_b")) & (F.col("set_id_a") > F.col("set_id_b"))
     rest = left.join(right, "key").where(near).select(*pair)
-    labels = components(links.union(verify(rest, heads, members, percent)), "hub", "set_id")
+    labels = components(links.union(verify(rest, heads, sets, percent)), "hub", "set_id")
 
     classes = marks.select("doc", "size", "set_id").join(labels, marks.set_id == labels.id, "left")
     classes = classes.select("doc", "size", F.coalesce("component", "set_id").alias("class"))
