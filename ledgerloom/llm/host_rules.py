@@ -132,12 +132,12 @@ def judge(
     """
     added = ("measured", "base_failed", "host_failure_rate", "kept", "judged_host")
     carried = [c for c in columns or documents.columns if c.lower() not in added]
-    measured = stored(
-        documents.select(
-            *(F.col(f"`{c}`") for c in carried), F.col(host).alias("judged_host"), measures(text).alias("measured")
-        ),
-        "measured-documents",
+    measured = documents.select(
+        *(F.col(f"`{c}`") for c in carried), F.col(host).alias("judged_host"), measures(text).alias("measured")
     )
+    # Measuring texts a second time costs less than writing all of them once more.
+    if text not in carried:
+        measured = stored(measured, "measured-documents")
     rates = stored(host_rates(measured, "judged_host", any_failed()), "host-rates").select(
         F.col("host").alias("judged_host"), F.col("failure_rate").alias("host_failure_rate")
     )
