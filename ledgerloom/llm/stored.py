@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import work_dir
 
 
+#: Rows that Spark sends to Python at a time.  Texts are long, and both sides hold a whole batch.
+ARROW_ROWS = 1000
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Plan queries with at most ``ARROW_ROWS`` rows in an Arrow batch; then restore the setting."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if 0 < int(before) <= ARROW_ROWS:
+        yield
+        return
+    spark.conf.set(name, ARROW_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a table to a fresh shared folder and read it back.
 
@@ -15,7 +37,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     not computed again, and Spark knows the table's size when it plans a join.
     """
     path = work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    with small_batches(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
