@@ -163,7 +163,7 @@ class ByteVocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _unpacked(packed: bytes) -> ByteVocabulary:
     """One vocabulary per Python worker, so that its memos serve all tasks of the worker."""
     return pickle.loads(packed)

@@ -22,6 +22,8 @@ from ledgerloom.llm.text_units import map_batches
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
+#: Words whose scores a task keeps from one batch to the next.
+REMEMBERED = 1 << 17
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -224,9 +226,6 @@ def identify(
 
         def batch(documents: pa.RecordBatch) -> dict:
             nonlocal scores
-            if len(rows) > 1 << 20:  # start over rather than grow without end
-                rows.clear()
-                scores = scores[:0]
             texts = [letters(t) for t in documents.column(1).to_pylist()]
             fresh = list(dict.fromkeys(w for words in texts for w in words if w not in rows))
             rows.update(zip(fresh, range(len(rows), len(rows) + len(fresh)), strict=True))
@@ -239,6 +238,10 @@ def identify(
                     continue
                 total = scores[[rows[w] for w in words]].sum(axis=0)
                 out.append(known.judge(total, sum(map(len, words)) + len(words)))
+            if len(rows) > REMEMBERED:  # frequent words come early, so the newest can go
+                for word in fresh:
+                    del rows[word]
+                scores = scores[: len(rows)]
             names = ("lang_pred", "score", "cross_entropy", "accepted")
             return {key: documents.column(0)} | dict(zip(names, map(list, zip(*out)), strict=True))
 

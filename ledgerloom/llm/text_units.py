@@ -26,7 +26,7 @@ class Memo(dict):
     lookups while its memory stays bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 1 << 20):
+    def __init__(self, compute: Callable, limit: int = 1 << 17):
         super().__init__()
         self.compute, self.limit = compute, limit
 
