@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +54,18 @@ def unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return map_batches(vectors, [key, vector], "id bigint, unit binary", task)
 
 
-def fit(points: np.ndarray, seed: int, spill: float, levels: int) -> list[tuple]:
+def fit(points: np.ndarray, seed: int, spill: float, levels: int, smallest: float = 8) -> list[tuple]:
     """Splits of one node in heap order: direction, lower and upper border, or None.
 
     ``spill`` is the share of the points on each side of the median that go both ways.
+    Parts with fewer than ``smallest`` points are not split.
     """
     rng = np.random.default_rng(seed)
     splits: list[tuple | None] = [None] * ((1 << levels) - 1)
     waiting = [(0, np.arange(len(points)))]
     while waiting:
         node, inside = waiting.pop()
-        if node >= len(splits) or len(inside) < 8:
+        if node >= len(splits) or len(inside) < max(8, smallest):
             continue
         direction = rng.standard_normal(points.shape[1])
         along = points[inside] @ direction
@@ -93,18 +95,20 @@ def _points(units: list[bytes]) -> np.ndarray:
 
 
 def grow(rows: DataFrame, spill: float, levels: int = LEVELS) -> DataFrame:
-    """Replace each node by the leaves that new splits give it: ``node``, ``id``, ``unit``."""
-    counts = rows.groupBy("node").agg(F.count(F.lit(1)).alias("members"))
-    counts = stored(counts, "nodes")
+    """Replace each node by the leaves that new splits give it: ``node``, ``id``, ``unit``, ``whole``.
+
+    ``rows`` has the count of each node's ``members``.  Parts that fit into a leaf are not
+    split further.  ``whole`` marks the nodes that no split suits.
+    """
 
     def fitted(group: pa.Table) -> pa.Table:
-        node = group.column("node")[0].as_py()
+        node, members = (group.column(name)[0].as_py() for name in ("node", "members"))
         units = sorted(group.column("unit").to_pylist())
-        splits = fit(_points(units), node & 0xFFFFFFFF, spill, levels)
+        splits = fit(_points(units), node & 0xFFFFFFFF, spill, levels, len(units) * LEAF / members)
         return pa.table({"node": pa.array([node], pa.int64()), "splits": pa.array([pickle.dumps(splits)], pa.binary())})
 
-    sample = rows.join(counts, "node").where(chance("node", "id") < F.lit(float(SAMPLE)) / F.col("members"))
-    splits = stored(sample.select("node", "unit").groupBy("node").applyInArrow(fitted, "node bigint, splits binary"), "splits")
+    sample = rows.where(chance("node", "id") < F.lit(float(SAMPLE)) / F.col("members")).select("node", "members", "unit")
+    splits = stored(sample.groupBy("node").applyInArrow(fitted, "node bigint, splits binary"), "splits")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,14 +119,30 @@ def grow(rows: DataFrame, spill: float, levels: int = LEVELS) -> DataFrame:
                 below = descend(_points(units), pickle.loads(packed)) if isinstance(packed, bytes) else [(0, np.arange(len(ids)))]
                 for leaf, inside in below:
                     name = xxhash.xxh3_64_intdigest(f"{node}/{leaf}") - (1 << 63)
-                    columns = [np.full(len(inside), name), ids[inside], [units[i] for i in inside]]
+                    columns = [np.full(len(inside), name), ids[inside], [units[i] for i in inside], np.full(len(inside), leaf == 0)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                        names=["node", "id", "unit"],
+                        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.bool_()), strict=True)],
+                        names=["node", "id", "unit", "whole"],
                     )
 
     joined = rows.join(splits, "node", "left").select("node", "splits", "id", "unit")
-    return joined.mapInArrow(assign, "node bigint, id bigint, unit binary")
+    return joined.mapInArrow(assign, "node bigint, id bigint, unit binary, whole boolean")
+
+
+def plant(rows: DataFrame, spill: float) -> DataFrame:
+    """Split nodes until each fits into a leaf or no split suits it: ``node``, ``id``, ``unit``.
+
+    A node that is done stays as it is while others are split.
+    """
+    done, rows = [], rows.withColumn("whole", F.lit(False))
+    while True:
+        sizes = stored(rows.groupBy("node", "whole").agg(F.count(F.lit(1)).alias("members")), "nodes")
+        large = (F.col("members") > LEAF) & ~F.col("whole")
+        if sizes.where(large).isEmpty():
+            return reduce(DataFrame.union, [*done, rows.select("node", "id", "unit")])
+        counted = rows.join(sizes.drop("whole"), "node")
+        done.append(counted.where(~large).select("node", "id", "unit"))
+        rows = stored(grow(counted.where(large), spill), "leaves")
 
 
 def compare(leaves: DataFrame, threshold: float) -> DataFrame:
@@ -179,12 +199,7 @@ def near_duplicates(
     rows = copies.select(
         F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"), F.col("chosen").alias("id"), "unit"
     ).select(F.xxhash64("tree", size).alias("node"), "id", "unit")
-    largest, before = rows.groupBy("node").count().agg(F.max("count")).first()[0] or 0, None
-    while largest > LEAF and largest != before:
-        rows = stored(grow(rows, spill), "leaves")
-        before, largest = largest, rows.groupBy("node").count().agg(F.max("count")).first()[0]
-
-    links = stored(compare(rows, threshold), "links")
+    links = stored(compare(plant(rows, spill), threshold), "links")
     both = links.select(F.col("low").alias("id"), F.col("high").alias("other")).union(links.select("high", "low"))
     weights = copies.select(F.col("chosen").alias("other"), "copies")
     counts = both.join(weights, "other").groupBy(F.col("id").alias("chosen")).agg(F.sum("copies").alias("others"))

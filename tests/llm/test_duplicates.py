@@ -75,6 +75,25 @@ def test_near_vectors_equal_all_pairs(spark):
     assert embedding_forest.near_duplicates(frame.limit(0)).count() == 0
 
 
+def _link_counts(made):
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    return (unit @ unit.T >= 0.9).sum(axis=1) - 1
+
+
+def _found_counts(spark, vectors, trees):
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = embedding_forest.near_duplicates(frame, trees=trees).collect()
+    return np.array([r.n_links for r in sorted(found)])
+
+
+def test_groups_that_fit_stay_whole_while_others_are_split(spark):
+    rng = np.random.default_rng(8)
+    group = rng.standard_normal(16) + 0.2 * rng.standard_normal((900, 16))
+    others = rng.standard_normal((3000, 8))  # another length, so other nodes
+    found = _found_counts(spark, [*group.tolist(), *others.tolist()], 1)
+    assert (found[:900] == _link_counts(group)).all()
+
+
 def test_trees_keep_near_vectors_together():
     rng = np.random.default_rng(6)
     points = rng.standard_normal((3000, 16))
