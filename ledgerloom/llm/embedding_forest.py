@@ -3,7 +3,8 @@
 Each tree splits the vectors again and again at the median along a random direction.
 Vectors close to a border go to both sides.  Vectors that meet in a leaf of any tree are
 compared exactly.  Trees are fitted on samples, one small sample for each node that is
-still too large, so they grow deeper as the table grows.
+still too large, so they grow deeper as the table grows.  A large group of near copies is
+cut off whole, along a border that parts no linked vectors, and not split any further.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ LEAF = 1024
 #: Sampled vectors from which a node's splits are fitted, and the splits made at a time.
 SAMPLE = 2048
 LEVELS = 6
+#: Random directions tried for a split, and the share of a node's links that it may part.
+TRIES = 4
+PARTED = 0.05
 
 
 def unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -54,25 +58,67 @@ def unit_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return map_batches(vectors, [key, vector], "id bigint, unit binary", task)
 
 
-def fit(points: np.ndarray, seed: int, spill: float, levels: int, smallest: float = 8) -> list[tuple]:
+def _median_split(points: np.ndarray, near: np.ndarray, rng: np.random.Generator, spill: float) -> tuple | None:
+    """A split at the median that parts few of the links in ``near``, or None."""
+    links = near.sum()
+    for _ in range(TRIES):
+        direction = rng.standard_normal(points.shape[1])
+        along = points @ direction
+        low, high = np.quantile(along, [0.5 - spill, 0.5 + spill])
+        if along.min() >= low or along.max() <= high:
+            continue  # too many equal points to split
+        parted = 2 * near[np.ix_(along < low, along > high)].sum()
+        if links < len(points) / 2 or parted <= PARTED * links:  # fewer links tell nothing
+            return direction, float(low), float(high)
+    return None
+
+
+def _cap_split(points: np.ndarray, near: np.ndarray, spill: float, threshold: float) -> tuple | None:
+    """A split by the angle to the vector with the most links, or None.
+
+    The angles of linked vectors differ by no more than the angle between them.  All
+    vectors within that angle of the border go both ways, so no link is parted.
+    """
+    centre = points[near.sum(axis=0).argmax()]
+    angles = np.sort(np.arccos(np.clip(points @ centre, -1, 1)))
+    reach = np.arccos(np.clip(threshold, -1, 1))
+    borders = np.linspace(0, np.pi - reach, 64)
+    inner = np.searchsorted(angles, borders)
+    outer = len(angles) - np.searchsorted(angles, borders + reach, side="right")
+    alone = np.where(np.minimum(inner, outer) >= spill * len(angles), inner + outer, 0)
+    best = alone.argmax()
+    if alone[best] < (1 - 2 * spill) * len(angles):
+        return None
+    margin = 1e-9  # for rounding
+    return centre, float(np.cos(borders[best] + reach) - margin), float(np.cos(borders[best]) + margin)
+
+
+def fit(
+    points: np.ndarray, seed: int, spill: float, levels: int, threshold: float = 0.9, smallest: float = 8
+) -> list[tuple | None]:
     """Splits of one node in heap order: direction, lower and upper border, or None.
 
     ``spill`` is the share of the points on each side of the median that go both ways.
-    Parts with fewer than ``smallest`` points are not split.
+    Parts with fewer than ``smallest`` points are not split, nor are those whose points
+    lie so close together that every split would part many with a cosine of ``threshold``.
     """
     rng = np.random.default_rng(seed)
     splits: list[tuple | None] = [None] * ((1 << levels) - 1)
+    lengths = np.linalg.norm(points, axis=1)
     waiting = [(0, np.arange(len(points)))]
     while waiting:
         node, inside = waiting.pop()
         if node >= len(splits) or len(inside) < max(8, smallest):
             continue
-        direction = rng.standard_normal(points.shape[1])
-        along = points[inside] @ direction
-        low, high = np.quantile(along, [0.5 - spill, 0.5 + spill])
-        if along.min() >= low or along.max() <= high:
-            continue  # too many equal points to split
-        splits[node] = (direction, float(low), float(high))
+        own = points[inside]
+        near = own @ own.T >= threshold * np.outer(lengths[inside], lengths[inside])
+        np.fill_diagonal(near, False)
+        split = _median_split(own, near, rng, spill) or _cap_split(own, near, spill, threshold)
+        if split is None:
+            continue
+        splits[node] = split
+        direction, low, high = split
+        along = own @ direction
         waiting += [(2 * node + 1, inside[along <= high]), (2 * node + 2, inside[along >= low])]
     return splits
 
@@ -94,7 +140,7 @@ def _points(units: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(units), dtype=np.float64).reshape(len(units), -1)
 
 
-def grow(rows: DataFrame, spill: float, levels: int = LEVELS) -> DataFrame:
+def grow(rows: DataFrame, spill: float, threshold: float, levels: int = LEVELS) -> DataFrame:
     """Replace each node by the leaves that new splits give it: ``node``, ``id``, ``unit``, ``whole``.
 
     ``rows`` has the count of each node's ``members``.  Parts that fit into a leaf are not
@@ -104,7 +150,7 @@ def grow(rows: DataFrame, spill: float, levels: int = LEVELS) -> DataFrame:
     def fitted(group: pa.Table) -> pa.Table:
         node, members = (group.column(name)[0].as_py() for name in ("node", "members"))
         units = sorted(group.column("unit").to_pylist())
-        splits = fit(_points(units), node & 0xFFFFFFFF, spill, levels, len(units) * LEAF / members)
+        splits = fit(_points(units), node & 0xFFFFFFFF, spill, levels, threshold, len(units) * LEAF / members)
         return pa.table({"node": pa.array([node], pa.int64()), "splits": pa.array([pickle.dumps(splits)], pa.binary())})
 
     sample = rows.where(chance("node", "id") < F.lit(float(SAMPLE)) / F.col("members")).select("node", "members", "unit")
@@ -129,7 +175,7 @@ def grow(rows: DataFrame, spill: float, levels: int = LEVELS) -> DataFrame:
     return joined.mapInArrow(assign, "node bigint, id bigint, unit binary, whole boolean")
 
 
-def plant(rows: DataFrame, spill: float) -> DataFrame:
+def plant(rows: DataFrame, spill: float, threshold: float) -> DataFrame:
     """Split nodes until each fits into a leaf or no split suits it: ``node``, ``id``, ``unit``.
 
     A node that is done stays as it is while others are split.
@@ -142,7 +188,7 @@ def plant(rows: DataFrame, spill: float) -> DataFrame:
             return reduce(DataFrame.union, [*done, rows.select("node", "id", "unit")])
         counted = rows.join(sizes.drop("whole"), "node")
         done.append(counted.where(~large).select("node", "id", "unit"))
-        rows = stored(grow(counted.where(large), spill), "leaves")
+        rows = stored(grow(counted.where(large), spill, threshold), "leaves")
 
 
 def compare(leaves: DataFrame, threshold: float) -> DataFrame:
@@ -199,7 +245,7 @@ def near_duplicates(
     rows = copies.select(
         F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"), F.col("chosen").alias("id"), "unit"
     ).select(F.xxhash64("tree", size).alias("node"), "id", "unit")
-    links = stored(compare(plant(rows, spill), threshold), "links")
+    links = stored(compare(plant(rows, spill, threshold), threshold), "links")
     both = links.select(F.col("low").alias("id"), F.col("high").alias("other")).union(links.select("high", "low"))
     weights = copies.select(F.col("chosen").alias("other"), "copies")
     counts = both.join(weights, "other").groupBy(F.col("id").alias("chosen")).agg(F.sum("copies").alias("others"))

@@ -94,6 +94,15 @@ def test_groups_that_fit_stay_whole_while_others_are_split(spark):
     assert (found[:900] == _link_counts(group)).all()
 
 
+def test_large_groups_of_distinct_near_copies_keep_their_links(spark):
+    rng = np.random.default_rng(9)
+    group = rng.standard_normal(16) + 0.2 * rng.standard_normal((3000, 16))
+    made = np.concatenate([group, rng.standard_normal((2000, 16))])
+    found, want = _found_counts(spark, made.tolist(), 2), _link_counts(made)
+    assert (found <= want).all()
+    assert found[:3000].sum() > 0.99 * want[:3000].sum()
+
+
 def test_trees_keep_near_vectors_together():
     rng = np.random.default_rng(6)
     points = rng.standard_normal((3000, 16))
