@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 #: Words whose scores a task keeps from one batch to the next.
 REMEMBERED = 1 << 17
+#: The share of known texts that set the limit for rejection, and how many a language needs for its own.
+USUAL = 0.9
+ENOUGH = 20
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -96,7 +99,7 @@ class LanguageModels:
             contexts = sorted({g[:-1] for g in grams})
             shares = [[np.log(m.left_over(c)) for m in models] for c in contexts]
             self.backoffs.append(self._sorted(contexts, shares))
-        self.scale, self.middle, self.limit = 1.0, 0.0, np.inf
+        self.scale, self.middle, self.limits = 1.0, 0.0, np.full(len(self.languages), np.inf)
 
     def _sorted(self, grams: list[str], values: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
         hashes = _hashed(grams)
@@ -146,7 +149,7 @@ class LanguageModels:
         best = int(np.argmax(total))
         entropy = -float(total[best]) / characters
         score = 1.0 / float(np.exp((total - total[best]) * self.scale).sum())
-        accepted = self._surprise(entropy, characters) <= self.limit
+        accepted = self._surprise(entropy, characters) <= self.limits[best]
         return self.languages[best], score, entropy, bool(accepted)
 
     def _surprise(self, entropy, characters):
@@ -158,9 +161,10 @@ class LanguageModels:
         return (entropy - self.middle) * np.sqrt(np.minimum(characters, 100))
 
     def calibrate(self, texts: list[tuple[str, str]]) -> None:
-        """Fit the score's scale and the rejection limit on texts the models have not seen.
+        """Fit the score's scale and the rejection limits on texts the models have not seen.
 
-        A text may be half as surprising again as the most surprising known one.
+        A text may be half as surprising again as nine in ten known ones of its language.
+        The rest do not count, as a few of the known texts may be junk or mislabelled.
         """
         totals, sizes, right = [], [], []
         for language, text in texts:
@@ -173,7 +177,11 @@ class LanguageModels:
         total, size, truth = np.array(totals), np.array(sizes), np.array(right)
         entropy = -total.max(axis=1) / size
         self.middle = float(np.median(entropy))
-        self.limit = max(5.0, 1.5 * float(self._surprise(entropy, size).max()))
+        surprise = self._surprise(entropy, size)
+        for k in range(len(self.languages)):
+            own = surprise[truth == k]
+            usual = np.quantile(own if len(own) >= ENOUGH else surprise, USUAL)
+            self.limits[k] = max(5.0, 1.5 * float(usual))
         losses = {}
         for scale in 2.0 ** np.arange(-8, 1):
             logits = (total - total.max(axis=1, keepdims=True)) * scale

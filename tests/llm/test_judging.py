@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import random
 import re
 import tempfile
 from collections import Counter
@@ -36,6 +37,26 @@ def test_languages_are_told_apart(spark, bilingual, documents):
     assert {r.lang_pred for r in char_models.identify(documents, nothing).collect()} == {"und"}
 
 
+def test_mislabelled_texts_do_not_open_the_door():
+    def text(seed, syllables):  # made up, like the texts of two languages above
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(40))
+
+    known = {"aa": "ka lo mi tu ne".split(), "bb": "schr ung ech pfl eit".split()}
+    other = "жо вы дя гю щё".split()
+    words = {name: Counter(" ".join(text(k, s) for k in range(100)).split()) for name, s in known.items()}
+    models = char_models.LanguageModels(words)
+    clean = [(name, text(k, s)) for name, s in known.items() for k in range(100, 150)]
+    models.calibrate(clean + [("aa", text(k, other)) for k in range(3)])
+
+    def accepted(content):
+        found = char_models.letters(content)
+        return models.judge(models.score_words(found).sum(axis=0), sum(map(len, found)) + len(found))[3]
+
+    assert all(accepted(text(k, s)) for s in known.values() for k in range(200, 250))
+    assert not any(accepted(text(k, other)) for k in range(200, 250))
+
+
 def test_quality_follows_the_labels(bilingual, documents):
     model = compression_classifier.train(bilingual.where("doc_id < 150"), bilingual)
     found = compression_classifier.classify(bilingual.where("doc_id >= 150"), model).join(bilingual, "doc_id")
