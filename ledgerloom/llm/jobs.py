@@ -20,9 +20,12 @@ from ledgerloom.llm import (
     host_rules,
     prefix_tree_join,
     source_mixing,
+    token_alignment,
     url_rules,
     warc,
     wavelet,
+    whitening,
+    winnowing,
 )
 from ledgerloom.session import work_dir
 
@@ -130,3 +133,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = compression_classifier.train(documents, labels.where(fold("doc_id", 3) != 1))
     scores = compression_classifier.classify(documents, model)
     return scores.withColumn("held_out", fold("doc_id", 3) == 1)
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer overlap in every document."""
+    files = map(tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(table(spark, folder, "documents"), *files)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four directions in which they vary most, with unit variance."""
+    made = whitening.whiten(table(spark, folder, "embeddings"))
+    return made.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and how many of their words."""
+    return winnowing.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
