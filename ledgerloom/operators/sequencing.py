@@ -12,15 +12,14 @@ block that later loses.  Per chain, in delivery (``seq``) order:
    the tip (or there is no tip), else rejected.  Once one is accepted, the
    others at that height are dropped.
 
-Only this fold is sequential, and it sees header columns only (seq, height,
-hash, parent), never payloads.  The one lookup into history, "our accepted
-block at height n - 1" after a reorg, is answered without keeping the chain
-in memory: every arrival carries, from a parallel join, the earlier
-deliveries at its height minus one, and the fold keeps one bit per delivery
-saying whether it was ever accepted.  Our block at ``n - 1`` is then the
-accepted candidate with the highest seq (a height is re-accepted only from a
-later delivery than the one removed).  Everything downstream of the change
-log (kept blocks, counts, reports) is again parallel.
+Only this fold is sequential.  It sees header columns only (seq, height, hash, parent),
+never payloads, and runs on many stretches of a chain at once.  A chain can be cut above a
+height ``h`` if ``h`` was delivered once and the last delivery at or below ``h`` was the only
+one at its height.  The tip cannot have passed that height earlier and nothing at or below
+``h`` comes later.  So the tip gets to ``h`` with that very delivery (or never), and until then
+everything above only waits: both sides can be replayed apart.  Nearly every height
+allows a cut; one for each range of heights is used.  A stretch counts only if all
+stretches below it ended at their cuts.
 """
 
 from __future__ import annotations
@@ -33,8 +32,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import hex as hx
 from ledgerloom.operators import ordering
 
+#: Heights that one task replays at a time, about a second's work.
+STRETCH = 1 << 15
 
 CHANGE_COLUMNS = [
     "chain_id",
@@ -60,33 +62,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK, REORG, REJECT, IGNORE = "block", "reorg", "reject", "ignore"
 
 
-class _Bits:
-    """A growable bitset over a chain's delivery sequence numbers."""
-
-    def __init__(self) -> None:
-        self.base: int | None = None
-        self.data = bytearray()
-
-    def set(self, seq: int) -> None:
-        if self.base is None:
-            self.base = seq
-        if seq < self.base:
-            shift = (self.base - seq + 7) // 8
-            self.data[:0] = bytes(shift)
-            self.base -= shift * 8
-        i = seq - self.base
-        need = i // 8 + 1
-        if need > len(self.data):
-            self.data.extend(bytes(max(need - len(self.data), len(self.data))))
-        self.data[i // 8] |= 1 << (i % 8)
-
-    def get(self, seq: int) -> bool:
-        if self.base is None or seq < self.base:
-            return False
-        i = seq - self.base
-        return i // 8 < len(self.data) and bool(self.data[i // 8] >> (i % 8) & 1)
-
-
 class WaitingBlocks:
     """Blocks waiting for their height, by height: ``(seq, hash, parent)`` per delivery."""
 
@@ -120,29 +95,18 @@ class KeptHashes:
 class Sequencer:
     """The per-chain fold.  Feed deliveries in seq order with :meth:`push`.
 
-    ``track_kept`` keeps a height-to-hash map of the accepted chain for the
-    reorg lookup (used by the streaming job, whose input cannot carry a
-    pre-joined history); otherwise each delivery supplies its candidates.
     ``pending`` and ``kept`` may be given as other stores with the same
     methods as :class:`WaitingBlocks` and :class:`KeptHashes`, such as the
     keyed state of a streaming query.
     """
 
-    def __init__(
-        self,
-        chain_id: int,
-        checkpoint: tuple[int, str] | None,
-        track_kept: bool = False,
-        pending=None,
-        kept=None,
-    ):
+    def __init__(self, chain_id: int, checkpoint: tuple[int, str] | None, pending=None, kept=None):
         self.chain_id = chain_id
         self.checkpoint = checkpoint
         self.tip: tuple[int, str] | None = checkpoint
         self.start = checkpoint[0] + 1 if checkpoint else 0
         self.pending = pending if pending is not None else WaitingBlocks()
-        self.accepted = _Bits()
-        self.kept = kept if kept is not None else (KeptHashes() if track_kept else None)
+        self.kept = kept if kept is not None else KeptHashes()
         self.change_seq = 0
         self.last_seq: int | None = None
         self.out: list[tuple] = []
@@ -161,27 +125,22 @@ class Sequencer:
                 tip[0] if tip else None,
                 tip is not None,
                 removed,
+                tip[1] if tip else None,
             )
         )
         if kind != IGNORE:
             self.change_seq += 1
 
-    def _anchor(self, n: int, candidates) -> tuple[int, str] | None:
+    def _anchor(self, n: int) -> tuple[int, str] | None:
         """Our accepted block at ``n - 1``, the checkpoint, or nothing below 0."""
         if n <= 0:
             return None
         if self.checkpoint and n - 1 == self.checkpoint[0]:
             return self.checkpoint
-        if self.kept is not None:
-            h = self.kept.get(n - 1)
-            return (n - 1, h) if h is not None else None
-        best = None
-        for seq, h in candidates or ():
-            if self.accepted.get(seq) and (best is None or seq > best[0]):
-                best = (seq, h)
-        return (n - 1, best[1]) if best else None
-
-    def push(self, seq: int, number: int, hash_: str, parent: str, candidates=None) -> None:
+        h = self.kept.get(n - 1)
+        return (n - 1, h) if h is not None else None
+
+    def push(self, seq: int, number: int, hash_: str, parent: str) -> None:
         if self.last_seq is not None and seq <= self.last_seq:
             return
         self.last_seq = seq
@@ -191,15 +150,15 @@ class Sequencer:
             return
         if tip is not None and number <= tip[0]:
             removed = max(tip[0] - max(number, self.start) + 1, 0)
-            self.tip = self._anchor(number, candidates)
-            if self.kept is not None:
-                # The kept chain is contiguous from start to the old tip.
-                self.kept.drop_range(max(number, self.start), tip[0])
+            self.tip = self._anchor(number)
+            # The kept chain is contiguous from start to the old tip.
+            self.kept.drop_range(max(number, self.start), tip[0])
             self._emit(REORG, seq, number, None, self.tip[1] if self.tip else None, removed)
         self.pending.add(number, (seq, hash_, parent))
-        self._release()
+        self.release()
 
-    def _release(self) -> None:
+    def release(self) -> None:
+        """Let waiting deliveries leave for as long as one at the next height is accepted."""
         while True:
             h = self.tip[0] + 1 if self.tip else 0
             waiting = self.pending.take(h)
@@ -210,10 +169,7 @@ class Sequencer:
             for seq, hash_, parent in waiting:
                 if self.tip is None or parent == self.tip[1]:
                     self.tip = (h, hash_)
-                    if self.kept is not None:
-                        self.kept.put(h, hash_)
-                    else:
-                        self.accepted.set(seq)
+                    self.kept.put(h, hash_)
                     self._emit(BLOCK, seq, h, hash_, parent)
                     took = True
                     break
@@ -244,7 +200,8 @@ def with_checkpoints(heads: DataFrame, checkpoints: DataFrame) -> DataFrame:
     The checkpoint side has one row per chain; the optimizer broadcasts it when
     its measured size allows and shuffles otherwise.
     """
-    cp = current_checkpoints(checkpoints).select(
+    # A chain rolled back to nothing has a row at -1, which counts as none.
+    cp = current_checkpoints(checkpoints).where("block_number >= 0").select(
         "chain_id", F.col("block_number").alias("ckpt_number"), F.lower("block_hash").alias("ckpt_hash")
     )
     return heads.join(cp, "chain_id", "left")
@@ -264,49 +221,87 @@ def arrivals_from_heads(heads: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return with_checkpoints(heads, checkpoints).where(above_checkpoint())
 
 
-def with_candidates(arr: DataFrame) -> DataFrame:
-    """Attach to each arrival the earlier deliveries one height below it.
+def _cuts(arr: DataFrame, width: int) -> DataFrame:
+    """Where chains can be cut: per chain and range of ``width`` heights, the last cut in it and before it.
 
-    An equi-join on ``(chain_id, number - 1)``: its fan-out is the number of
-    deliveries per height, a handful, whatever the size of the chain.
+    A cut is a struct of the height, its hash and the seq with which the tip gets there.
+    Both windows are small: one spans a range, the other the ranges of a chain.
     """
-    below = arr.select(
-        "chain_id",
-        (F.col("number") + 1).alias("number"),
-        F.col("seq").alias("c_seq"),
-        F.col("hash").alias("c_hash"),
+    once = F.count(F.lit(1)) == 1
+    heights = (
+        arr.groupBy("chain_id", "number")
+        .agg(F.struct(F.max("seq").alias("seq"), once.alias("once")).alias("latest"), once.alias("once"), F.min("hash").alias("hash"))
+        .withColumn("range", hx.idiv(F.col("number"), width))
+        .withColumn("within", F.max("latest").over(Window.partitionBy("chain_id", "range").orderBy("number")))
     )
-    cands = (
-        arr.select("chain_id", "seq", "number")
-        .join(below, ["chain_id", "number"])
-        .where(F.col("c_seq") < F.col("seq"))
-        .groupBy("chain_id", "seq")
-        .agg(F.collect_list(F.struct("c_seq", "c_hash")).alias("candidates"))
+    before = Window.partitionBy("chain_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = heights.groupBy("chain_id", "range").agg(F.max("latest").alias("highest"))
+    ranges = ranges.select("chain_id", "range", F.max("highest").over(before).alias("below"))
+    latest = F.greatest("within", "below")
+    own = (
+        heights.join(ranges, ["chain_id", "range"])
+        .where(F.col("once") & latest["once"])
+        .groupBy("chain_id", "range")
+        .agg(F.max(F.struct("number", "hash", latest["seq"].alias("seq"))).alias("own"))
+    )
+    return ranges.join(own, ["chain_id", "range"], "left").select(
+        "chain_id", "range", "own", F.last("own", ignorenulls=True).over(before).alias("earlier")
+    )
+
+
+def with_stretches(arr: DataFrame, width: int = STRETCH) -> DataFrame:
+    """Add to each arrival the cut its stretch begins at: ``stretch``, ``from_number``, ``from_hash`` and ``hold``.
+
+    A chain's first stretch is named -1 and begins at the checkpoint.  Arrivals with a
+    seq up to ``hold`` only wait.
+    """
+    cut = F.when(F.col("number") > F.col("own.number"), F.col("own")).otherwise(F.col("earlier"))
+    placed = arr.withColumn("range", hx.idiv(F.col("number"), width)).join(_cuts(arr, width), ["chain_id", "range"])
+    return placed.withColumn("cut", cut).select(
+        *arr.columns,
+        F.coalesce("cut.number", F.lit(-1)).alias("stretch"),
+        F.coalesce("cut.number", "ckpt_number").alias("from_number"),
+        F.coalesce("cut.hash", "ckpt_hash").alias("from_hash"),
+        F.coalesce("cut.seq", F.lit(-1)).alias("hold"),
     )
-    return arr.join(cands, ["chain_id", "seq"], "left")
+
+
+FOLDED = ["chain_id", "stretch", "seq", "number", "hash", "parent_hash", "from_number", "from_hash", "hold"]
 
 
 def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seqr: Sequencer | None = None
+    seqr, current, holding = None, None, False
+    rows: list[tuple] = []
+
+    def collect() -> None:
+        rows.extend((*row, current[1]) for row in seqr.drain())
+
     for pdf in batches:
         # Plain Python lists: iterating pandas Series element by element is slow.
-        cols = [
-            pdf[c].tolist()
-            for c in ("chain_id", "seq", "number", "hash", "parent_hash", "ckpt_number", "ckpt_hash", "candidates")
-        ]
-        rows: list[tuple] = []
-        for chain, seq, number, h, p, cn, ch, cands in zip(*cols):
-            if seqr is None or seqr.chain_id != chain:
+        for chain, stretch, seq, number, h, p, cn, ch, hold in zip(*(pdf[c].tolist() for c in FOLDED), strict=True):
+            if current != (chain, stretch):
                 if seqr is not None:
-                    rows.extend(seqr.drain())
-                ckpt = None if cn is None or cn != cn else (int(cn), ch)
-                seqr = Sequencer(int(chain), ckpt)
-            pairs = [(c["c_seq"], c["c_hash"]) for c in cands] if cands is not None and len(cands) else None
-            seqr.push(seq, number, h, p, pairs)
+                    seqr.release()
+                    collect()
+                current, holding = (chain, stretch), True
+                seqr = Sequencer(int(chain), None if cn is None or cn != cn else (int(cn), ch))
+            if seq <= hold:
+                seqr.pending.add(number, (seq, h, p))
+                continue
+            if holding:
+                seqr.release()
+                holding = False
+            seqr.push(seq, number, h, p)
         if seqr is not None:
-            rows.extend(seqr.drain())
+            collect()
         if rows:
-            yield pd.DataFrame.from_records(rows, columns=CHANGE_COLUMNS)
+            yield pd.DataFrame.from_records(rows, columns=[*CHANGE_COLUMNS, "tip_hash", "stretch"])
+            rows.clear()
+    if seqr is not None:
+        seqr.release()
+        collect()
+    if rows:
+        yield pd.DataFrame.from_records(rows, columns=[*CHANGE_COLUMNS, "tip_hash", "stretch"])
 
 
 def below_first_missing(arr: DataFrame) -> DataFrame:
@@ -334,17 +329,39 @@ def below_first_missing(arr: DataFrame) -> DataFrame:
     return arr.join(first, "chain_id").where(F.col("number") < F.col("__first_missing")).drop("__first_missing")
 
 
-def change_log_from_arrivals(arr: DataFrame) -> DataFrame:
-    """The full change log, ``ignore`` rows (tip repeats) included.
+def replay_stretches(arr: DataFrame, width: int = STRETCH) -> DataFrame:
+    """The changes of every stretch, numbered from 0 in each.
 
     Arrivals beyond a chain's first missing height are left out first (see
-    :func:`below_first_missing`).  Header rows are hash-partitioned by chain
-    and sorted by seq; the fold streams through each partition batch by batch.
+    :func:`below_first_missing`).  Header rows are partitioned by stretch and sorted by
+    seq; the fold streams through each partition batch by batch.
     """
-    ordered = (
-        with_candidates(below_first_missing(arr)).repartition("chain_id").sortWithinPartitions("chain_id", "seq")
+    placed = with_stretches(below_first_missing(arr), width).select(*FOLDED)
+    ordered = placed.repartition("chain_id", "stretch").sortWithinPartitions("chain_id", "stretch", "seq")
+    return ordered.mapInPandas(_fold_partition, CHANGE_SCHEMA + ", tip_hash STRING, stretch BIGINT")
+
+
+def joined_stretches(replayed: DataFrame) -> DataFrame:
+    """One change log per chain from its stretches, up to the first that did not end at its cut."""
+    stretches = replayed.groupBy("chain_id", "stretch").agg(
+        F.count("change_seq").alias("changes"), F.max_by("tip_number", "change_seq").alias("end")
     )
-    return ordered.mapInPandas(_fold_partition, CHANGE_SCHEMA)
+    order = Window.partitionBy("chain_id").orderBy("stretch")
+    linked = F.coalesce(F.lag("end").over(order) == F.col("stretch"), F.col("stretch") == -1)
+    before = F.sum("changes").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    stretches = (
+        stretches.select("chain_id", "stretch", linked.alias("linked"), F.coalesce(before, F.lit(0)).alias("before"))
+        .withColumn("reached", F.min("linked").over(order))
+        .where("reached")
+        .select("chain_id", "stretch", "before")
+    )
+    numbered = replayed.join(stretches, ["chain_id", "stretch"])
+    return numbered.withColumn("change_seq", F.col("change_seq") + F.col("before")).select(*CHANGE_COLUMNS)
+
+
+def change_log_from_arrivals(arr: DataFrame, width: int = STRETCH) -> DataFrame:
+    """The full change log, ``ignore`` rows (tip repeats) included."""
+    return joined_stretches(replay_stretches(arr, width))
 
 
 def sequence_blocks(changes: DataFrame) -> DataFrame:
@@ -424,22 +441,16 @@ def reorg_anchors(changes: DataFrame, valid_heads: DataFrame) -> DataFrame:
 
     ``valid_heads`` holds (chain_id, seq, number, hash) of valid deliveries.
     The node's block is the highest-seq delivery at ``n - 1`` before the
-    reorg's own seq: an equi-join on height with a seq filter, whose fan-out
-    is the deliveries per height.
+    reorg's own seq: the last one in a window over both, so that no pairs are made.
     """
     r = changes.where((F.col("kind") == REORG) & (F.col("number") > 0)).select(
-        "chain_id", "change_seq", F.col("seq").alias("r_seq"), "number", F.col("parent_hash").alias("our_hash")
-    )
-    below = valid_heads.select(
-        "chain_id", (F.col("number") + 1).alias("number"), F.col("seq").alias("d_seq"), F.col("hash").alias("d_hash")
-    )
-    node = (
-        r.join(below, ["chain_id", "number"])
-        .where(F.col("d_seq") < F.col("r_seq"))
-        .groupBy("chain_id", "change_seq")
-        .agg(F.max_by("d_hash", "d_seq").alias("node_hash"))
+        "chain_id", "change_seq", "seq", "number", F.col("parent_hash").alias("our_hash"), F.lit(None).cast("string").alias("below")
     )
-    return r.join(node, ["chain_id", "change_seq"], "left").select(
+    delivered = valid_heads.select("chain_id", "seq", (F.col("number") + 1).alias("number"), F.col("hash").alias("below"))
+    earlier = Window.partitionBy("chain_id", "number").orderBy("seq")
+    both = r.unionByName(delivered, allowMissingColumns=True)
+    both = both.withColumn("node_hash", F.last("below", ignorenulls=True).over(earlier))
+    return both.where(F.col("change_seq").isNotNull()).select(
         "chain_id",
         "change_seq",
         "number",

@@ -11,7 +11,7 @@ Steps, each a DataFrame built from the last:
    Each index row keeps the id (file and row) of the copy it was read from,
    so payloads are fetched later by a semi-join on that id instead of being
    deduplicated, which keeps nested-column pruning intact.
-2. ``changes``: the per-chain fold of :mod:`ledgerloom.operators.sequencing`.
+2. ``changes``: the fold of :mod:`ledgerloom.operators.sequencing`, many stretches of a chain at once.
 3. ``kept``: blocks accepted and never removed.
 4. ``kept_payload``: the bundles of kept blocks, one per block, fetched by a
    semi-join on ``(chain_id, seq)``; its hash partitioning on that key is
@@ -103,7 +103,8 @@ class ChainIndex:
 
     @property
     def changes(self) -> DataFrame:
-        return self._once("changes", lambda: sequencing.change_log_from_arrivals(self.arrivals))
+        replayed = self._once("replayed", lambda: sequencing.replay_stretches(self.arrivals))
+        return sequencing.joined_stretches(replayed)
 
     @property
     def kept(self) -> DataFrame:

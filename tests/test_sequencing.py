@@ -7,6 +7,9 @@ change log and kept blocks must equal the simulation's.
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import sequencing
 from plain_model import simulate
 
@@ -46,7 +49,8 @@ def random_chain(rng, chain_id):
     return deliveries, checkpoint
 
 
-def test_fold_matches_simulation(spark):
+@pytest.mark.parametrize("width", [1, 4, sequencing.STRETCH])
+def test_fold_matches_simulation(spark, width):
     rng = random.Random(11)
     chains = {cid: random_chain(rng, cid) for cid in range(1, 121)}
     head_rows, cp_rows = [], []
@@ -62,7 +66,7 @@ def test_fold_matches_simulation(spark):
     checkpoints = spark.createDataFrame(
         cp_rows, "chain_id BIGINT, block_number BIGINT, block_hash STRING, last_updated_at TIMESTAMP_NTZ, commit_seq BIGINT"
     )
-    changes = sequencing.change_log_from_arrivals(sequencing.arrivals_from_heads(heads, checkpoints))
+    changes = sequencing.change_log_from_arrivals(sequencing.arrivals_from_heads(heads, checkpoints), width)
     changes = changes.cache()
     log = {}
     for r in sequencing.sequence_blocks(changes).collect():
@@ -102,3 +106,21 @@ def test_fold_matches_simulation(spark):
         assert [i for i, _ in sorted(log.get(cid, []))] == list(range(len(got)))
         assert got == want_changes, cid
         assert kept.get(cid, {}) == want_kept, cid
+
+
+def test_a_busy_chain_is_replayed_in_many_stretches(spark):
+    """One chain, delivered out of order by up to 200 places; early heights have a losing block, too."""
+    delay = F.pmod(F.xxhash64("id"), F.lit(400))
+    place = F.col("id") * 2 + delay
+    chain = spark.range(200_000).select(
+        F.lit(7).cast("long").alias("chain_id"), (place * 200_000 + F.col("id")).alias("seq"), F.col("id").alias("number"),
+        F.concat(F.lit("0x"), F.hex("id")).alias("hash"), F.concat(F.lit("0x"), F.hex(F.col("id") - 1)).alias("parent_hash"),
+        delay.alias("delay"),
+    )
+    rivals = chain.where("delay < 20").withColumn("seq", F.col("seq") - 1).withColumn("hash", F.concat("hash", F.lit("f")))
+    none = spark.createDataFrame([], "chain_id BIGINT, block_number BIGINT, block_hash STRING, last_updated_at TIMESTAMP_NTZ, commit_seq BIGINT")
+    arrivals = sequencing.arrivals_from_heads(chain.union(rivals), none)
+    sizes = sequencing.with_stretches(arrivals, 5_000).groupBy("stretch").count().collect()
+    assert len(sizes) >= 40 and max(r["count"] for r in sizes) < 11_000
+    kept = sequencing.kept_blocks(sequencing.change_log_from_arrivals(arrivals, 5_000))
+    assert kept.join(chain, ["chain_id", "number", "seq", "hash"]).count() == kept.count() == 200_000
