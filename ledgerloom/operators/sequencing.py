@@ -63,15 +63,15 @@ BLOCK, REORG, REJECT, IGNORE = "block", "reorg", "reject", "ignore"
 
 
 class WaitingBlocks:
-    """Blocks waiting for their height, by height: ``(seq, hash, parent)`` per delivery."""
+    """Blocks waiting for their height, by height: ``(seq, hash, parent, source)`` per delivery."""
 
     def __init__(self) -> None:
-        self.by_height: dict[int, list[tuple[int, str, str]]] = {}
+        self.by_height: dict[int, list[tuple]] = {}
 
-    def add(self, number: int, item: tuple[int, str, str]) -> None:
+    def add(self, number: int, item: tuple) -> None:
         self.by_height.setdefault(number, []).append(item)
 
-    def take(self, number: int) -> list[tuple[int, str, str]] | None:
+    def take(self, number: int) -> list[tuple] | None:
         return self.by_height.pop(number, None)
 
 
@@ -111,7 +111,7 @@ class Sequencer:
         self.last_seq: int | None = None
         self.out: list[tuple] = []
 
-    def _emit(self, kind: str, seq: int, number: int, hash_: str | None, parent: str | None, removed=None):
+    def _emit(self, kind: str, seq: int, number: int, hash_: str | None, parent: str | None, removed=None, source=None):
         tip = self.tip
         self.out.append(
             (
@@ -126,6 +126,7 @@ class Sequencer:
                 tip is not None,
                 removed,
                 tip[1] if tip else None,
+                source,
             )
         )
         if kind != IGNORE:
@@ -140,7 +141,8 @@ class Sequencer:
         h = self.kept.get(n - 1)
         return (n - 1, h) if h is not None else None
 
-    def push(self, seq: int, number: int, hash_: str, parent: str) -> None:
+    def push(self, seq: int, number: int, hash_: str, parent: str, source: str | None = None) -> None:
+        """Take the next delivery; an accepted block carries its ``source`` along (such as its file)."""
         if self.last_seq is not None and seq <= self.last_seq:
             return
         self.last_seq = seq
@@ -154,7 +156,7 @@ class Sequencer:
             # The kept chain is contiguous from start to the old tip.
             self.kept.drop_range(max(number, self.start), tip[0])
             self._emit(REORG, seq, number, None, self.tip[1] if self.tip else None, removed)
-        self.pending.add(number, (seq, hash_, parent))
+        self.pending.add(number, (seq, hash_, parent, source))
         self.release()
 
     def release(self) -> None:
@@ -166,11 +168,11 @@ class Sequencer:
                 return
             waiting.sort(key=lambda w: w[0], reverse=True)
             took = False
-            for seq, hash_, parent in waiting:
+            for seq, hash_, parent, source in waiting:
                 if self.tip is None or parent == self.tip[1]:
                     self.tip = (h, hash_)
                     self.kept.put(h, hash_)
-                    self._emit(BLOCK, seq, h, hash_, parent)
+                    self._emit(BLOCK, seq, h, hash_, parent, source=source)
                     took = True
                     break
                 self._emit(REJECT, seq, h, hash_, parent)
@@ -274,7 +276,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows: list[tuple] = []
 
     def collect() -> None:
-        rows.extend((*row, current[1]) for row in seqr.drain())
+        rows.extend((*row[:-1], current[1]) for row in seqr.drain())
 
     for pdf in batches:
         # Plain Python lists: iterating pandas Series element by element is slow.
@@ -286,7 +288,7 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 current, holding = (chain, stretch), True
                 seqr = Sequencer(int(chain), None if cn is None or cn != cn else (int(cn), ch))
             if seq <= hold:
-                seqr.pending.add(number, (seq, h, p))
+                seqr.pending.add(number, (seq, h, p, None))
                 continue
             if holding:
                 seqr.release()

@@ -215,5 +215,6 @@ def chain_settings(chains: DataFrame) -> DataFrame:
 
 def bucket_sizes(chains: DataFrame) -> DataFrame:
     """(chain_id, bucket_size) with the default batch size applied."""
-    return chain_settings(chains).select("chain_id", F.col("bucket_size").cast("bigint").alias("bucket_size"))
+    size = F.coalesce("batch_save_size", F.lit(DEFAULT_BATCH_SAVE_SIZE)).cast("bigint")
+    return chains.select("chain_id", size.alias("bucket_size"))
 

@@ -32,9 +32,15 @@ from ledgerloom.sources.landing import COPY, one_copy, with_copy_id
 KEYS = ["chain_id", "seq"]
 
 
-def delivery_index(bundles: DataFrame) -> DataFrame:
-    """Validated header rows, one per ``(chain_id, seq)``, with the id of the copy they came from."""
-    checked = validate.with_error_kind(with_copy_id(bundles))
+def delivery_index(bundles: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Validated header rows, one per ``(chain_id, seq)``, with the id of the copy they came from.
+
+    ``only`` may name the copies to look at, usually few, by their ids.
+    """
+    copies = with_copy_id(bundles)
+    if only is not None:
+        copies = copies.join(only.select(*COPY), COPY, "left_semi")
+    checked = validate.with_error_kind(copies)
     b = F.col("block")
     index = checked.select(
         "chain_id",
@@ -74,11 +80,15 @@ def valid_heads(index: DataFrame) -> DataFrame:
 
 @dataclass
 class ChainIndex:
-    """Lazily built stages of the indexing plan over one set of landing tables."""
+    """Lazily built stages of the indexing plan over one set of landing tables.
+
+    ``deliveries`` may give the index of all deliveries if it is stored already.
+    """
 
     bundles: DataFrame
     checkpoints: DataFrame
     materialize: bool = True
+    deliveries: DataFrame | None = None
     _cache: dict = field(default_factory=dict)
 
     def _once(self, key, build):
@@ -91,6 +101,8 @@ class ChainIndex:
 
     @property
     def index(self) -> DataFrame:
+        if self.deliveries is not None:
+            return self.deliveries
         return self._once("index", lambda: delivery_index(self.bundles))
 
     @property
@@ -118,9 +130,9 @@ class ChainIndex:
     def valid_payload(self) -> DataFrame:
         return payload(self.bundles, self.valid, self.index)
 
-    def kept_rows(self) -> dict[str, DataFrame]:
-        """The four fact tables' rows of kept blocks, each with chain_id and seq."""
-        p = self.kept_payload()
+    def kept_rows(self, p: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The four fact tables' rows of kept blocks (or of the given bundles), each with chain_id and seq."""
+        p = self.kept_payload() if p is None else p
         return {
             "blocks": extract.extract_blocks(p),
             "transactions": extract.extract_transactions(p),

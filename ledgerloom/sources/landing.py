@@ -48,6 +48,15 @@ def with_copy_id(bundles: DataFrame) -> DataFrame:
     )
 
 
+def in_their_files(bundles: DataFrame, copies: DataFrame) -> DataFrame:
+    """The landed rows of the files that hold the given copies; other files are not opened.
+
+    The names of these files come to the driver, so it suits what landed lately.
+    """
+    files = [row[0] for row in copies.select(COPY[0]).distinct().collect()]
+    return bundles.where(F.col("_metadata.file_path").isin(files))
+
+
 def chosen_copies(copies: DataFrame) -> DataFrame:
     """One copy id per ``(chain_id, seq)`` from rows holding the keys and copy ids only."""
     return (
