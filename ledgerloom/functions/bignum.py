@@ -77,3 +77,27 @@ def limbs_text(prefix: str, n: int) -> Column:
         sums, start, carry, lambda s: F.concat(s["l"], F.array(s["c"]))
     )
     return limbs_to_text(normalized, WIDTH)
+
+
+def signed_text(limbs: list[Column]) -> Column:
+    """Base-10 text of a sum of signed limb columns, with '-' before a negative number."""
+
+    def carried(sign: int) -> Column:
+        def carry(s: Column, x: Column) -> Column:
+            v = x * sign + s["c"]
+            digit = F.pmod(v, F.lit(_BASE))
+            return F.struct(F.concat(s["l"], F.array(digit)).alias("l"), idiv(v - digit, _BASE).alias("c"))
+
+        start = F.struct(F.array().cast("array<bigint>").alias("l"), F.lit(0).cast("bigint").alias("c"))
+        return F.aggregate(F.array(*limbs), start, carry)
+
+    # The last carry has the number's sign.
+    up = carried(1)
+    negative = F.concat(F.lit("-"), limbs_to_text(F.concat(carried(-1)["l"], F.array(carried(-1)["c"])), WIDTH))
+    return F.when(up["c"] < 0, negative).otherwise(limbs_to_text(F.concat(up["l"], F.array(up["c"])), WIDTH))
+
+
+def limb_columns(prefix: str, n: int, width: int | None = None) -> list[Column]:
+    """Summed limb columns with null as 0, filled up with zeros to ``width`` limbs."""
+    zero = F.lit(0).cast("bigint")
+    return [F.coalesce(F.col(name), zero) for name in limb_names(prefix, n)] + [zero] * ((width or n) - n)
