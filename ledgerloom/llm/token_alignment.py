@@ -96,7 +96,7 @@ class TokenPair:
         self.sizes = [np.array(lengths) for lengths in self.lengths]
         self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
         self.width = len(self.second_bytes)
-        self._known = Memo(lambda key: self._window(*key), 1 << 18)
+        self._known = Memo(lambda key: self._window(*key), 1 << 19)
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's ids in both tokenizers, or none if their bytes differ from the text with a space before it."""
