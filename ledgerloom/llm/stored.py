@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 from ledgerloom.session import work_dir
 
 
-#: Rows that Spark sends to Python at a time.  Texts are long, and both sides hold a whole batch.
-ARROW_ROWS = 1000
+#: Rows and bytes that Spark sends to Python at a time.  Texts are long, and both sides hold a whole batch.
+ARROW_LIMITS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 
 
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Plan queries with at most ``ARROW_ROWS`` rows in an Arrow batch; then restore the setting."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    if 0 < int(before) <= ARROW_ROWS:
-        yield
-        return
-    spark.conf.set(name, ARROW_ROWS)
+    """Plan queries with Arrow batches within ``ARROW_LIMITS``; then restore the settings."""
+    before = {name: spark.conf.get(name) for name in ARROW_LIMITS}
+    for name, limit in ARROW_LIMITS.items():
+        if not 0 < _number(before[name]) <= limit:
+            spark.conf.set(name, limit)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def _number(setting: str) -> int:
+    """A plain number; sizes with a unit count as unlimited."""
+    return int(setting) if setting.lstrip("-").isdigit() else 0
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

@@ -38,6 +38,9 @@ class Memo(dict):
 
 
 _STEP = 0x9E3779B97F4A7C15
+_SPACE = re.compile(rb"[ \t\n\r\x0b\x0c]")
+#: Bytes of a text that are hashed at a time.
+PIECE = 1 << 19
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(b" \t\n\r\x0b\x0c")] = True
 
@@ -52,8 +55,26 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 def hashed_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the length of each word between ASCII white space.
 
+    A long text is worked through in pieces that end at white space, as the sums need
+    many times a piece's size.
+    """
+    if len(raw) <= PIECE:
+        return _hashed_words(raw)
+    made, start = [], 0
+    while start < len(raw):
+        gap = _SPACE.search(raw, start + PIECE)
+        end = gap.start() if gap else len(raw)
+        made.append(_hashed_words(raw[start:end]))
+        start = end
+    hashes, lengths = zip(*made, strict=True)
+    return np.concatenate(hashes), np.concatenate(lengths)
+
+
+def _hashed_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The words of one piece.
+
     A word's hash is a polynomial of its bytes.  It comes from running sums over the whole
-    text, so no word is handled on its own.
+    piece, so no word is handled on its own.
     """
     data = np.frombuffer(raw, dtype=np.uint8)
     inside = np.zeros(len(data) + 2, dtype=bool)

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from ledgerloom.llm import embedding_forest, prefix_tree_join
+from ledgerloom.llm import text_units,  embedding_forest, prefix_tree_join
 from ledgerloom.llm.components import components
 from tests.llm.conftest import prose
 
@@ -114,3 +114,12 @@ def test_trees_keep_near_vectors_together():
             assert len(inside) < len(points) / 2
             together[np.intersect1d(inside, inside - 3000)] = True
     assert together.mean() > 0.99
+
+
+def test_long_texts_are_hashed_piece_by_piece(monkeypatch):
+    raw = (" ".join(f"word{k}" for k in range(500)) + "\n\n" + "x" * 300 + "  end ").encode()
+    whole = text_units.hashed_words(raw)
+    monkeypatch.setattr(text_units, "PIECE", 50)
+    pieces = text_units.hashed_words(raw)
+    assert len(whole[0]) == 502
+    assert all((a == b).all() for a, b in zip(whole, pieces, strict=True))
