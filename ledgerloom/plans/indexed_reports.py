@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import activity
+from ledgerloom.operators import activity, replaced
 from ledgerloom.plans.indexing import ChainIndex
 from ledgerloom.session import checkpoint_root
 from ledgerloom.sources.landing import read_table
@@ -112,3 +112,9 @@ def address_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Per chain and address: first and last kept block it appears in, and how often."""
     _, _, rows = _kept_and_rows(spark, root)
     return activity.address_first_seen(rows["transactions"], rows["logs"])
+
+
+def replaced_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of replaced blocks: whether a kept block includes them again, or they were dropped."""
+    ix = chain_index(spark, root)
+    return replaced.replaced_transactions(ix.valid_payload(), ix.kept)
