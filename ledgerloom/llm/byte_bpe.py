@@ -9,7 +9,6 @@ list.  The ids equal those of the ``tiktoken`` library for the same rank file.
 from __future__ import annotations
 
 import base64
-import functools
 import pickle
 from heapq import heapify, heappop, heappush
 
@@ -20,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.text_units import SPACED_WORD, Memo, map_batches
+from ledgerloom.llm.text_units import SPACED_WORD, Memo, lasting, map_batches
 
 #: The split pattern published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -163,12 +162,6 @@ class ByteVocabulary:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@functools.lru_cache(maxsize=1)
-def _unpacked(packed: bytes) -> ByteVocabulary:
-    """One vocabulary per Python worker, so that its memos serve all tasks of the worker."""
-    return pickle.loads(packed)
-
-
 def _shared(spark: SparkSession, vocabulary: ByteVocabulary):
     return spark.sparkContext.broadcast(pickle.dumps(vocabulary))
 
@@ -186,7 +179,7 @@ def encode(
     packed = _shared(frame.sparkSession, vocabulary)
 
     def task():
-        words = _unpacked(packed.value)
+        words = lasting(pickle.loads, packed.value)
 
         def batch(rows: pa.RecordBatch) -> dict:
             ids = [words.encode(t) if t else b"" for t in rows.column(1).to_pylist()]
@@ -204,7 +197,7 @@ def decode(frame: DataFrame, vocabulary: ByteVocabulary, ids: str = "token_ids")
 
     @F.pandas_udf("binary")
     def to_bytes(column):
-        words = _unpacked(packed.value)
+        words = lasting(pickle.loads, packed.value)
         return column.map(lambda i: None if i is None else words.decode(i))
 
     return frame.withColumn("decoded", to_bytes(ids))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stored import class_sample
-from ledgerloom.llm.text_units import map_batches
+from ledgerloom.llm.text_units import forget, map_batches
 
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
@@ -228,6 +228,7 @@ def identify(
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def task():
+        forget()
         known = shared.value
         rows: dict[str, int] = {}
         scores = np.zeros((0, len(known.languages)))

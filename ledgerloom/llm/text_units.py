@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import gc
 import re
 from collections.abc import Callable, Iterator
 
@@ -37,6 +38,28 @@ class Memo(dict):
         return value
 
 
+_lasting: dict[tuple, object] = {}
+
+
+def lasting(make: Callable, *given):
+    """``make(*given)``, kept in this Python worker so that what it remembers serves later tasks.
+
+    Only one is kept.  Spark reuses its workers, and what one operator remembered would
+    otherwise take memory from all that follow it.
+    """
+    if (make, given) not in _lasting:
+        forget()
+        _lasting[make, given] = make(*given)
+    return _lasting[make, given]
+
+
+def forget() -> None:
+    """Free what an earlier operator left in this Python worker."""
+    if _lasting:
+        _lasting.clear()
+        gc.collect()  # remembered values refer to each other
+
+
 _STEP = 0x9E3779B97F4A7C15
 _SPACE = re.compile(rb"[ \t\n\r\x0b\x0c]")
 #: Bytes of a text that are hashed at a time.

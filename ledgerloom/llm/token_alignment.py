@@ -13,7 +13,6 @@ joined with their counts.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import json
 import re
@@ -30,7 +29,7 @@ from tiktoken import Encoding
 
 from ledgerloom.llm.byte_bpe import SPLIT_PATTERN
 from ledgerloom.llm.stored import stored
-from ledgerloom.llm.text_units import Memo, map_batches
+from ledgerloom.llm.text_units import Memo, lasting, map_batches
 
 #: Characters after which a long text is cut at the next space between two words.
 PART = 50_000
@@ -162,17 +161,11 @@ class TokenPair:
         return ";".join([w[0] for w in made]), sum([w[1] for w in made]), links
 
 
-@functools.lru_cache(maxsize=1)
-def _tokenizers(byte_level: str, pieces: str) -> TokenPair:
-    """One pair per Python worker, so that its memory of windows serves all of the worker's tasks."""
-    return TokenPair(byte_level, pieces)
-
-
 def aligned(texts: DataFrame, key: str, text: str, byte_level: str, pieces: str) -> DataFrame:
     """Per text: token, group and link counts, ``groups``' digest, and its distinct linked ``pairs`` with ``times``."""
 
     def task():
-        both = _tokenizers(byte_level, pieces)
+        both = lasting(TokenPair, byte_level, pieces)
 
         def batch(rows: pa.RecordBatch) -> dict:
             made = {name: [] for name in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times")}

@@ -14,16 +14,17 @@ import json
 import os
 import posixpath
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shards import OpenFile, by_ranges, shard_count, store_of, write_files
-from ledgerloom.llm.text_units import slices
+from ledgerloom.llm.text_units import Memo, lasting, slices
 
 MAGIC = b"WAVELET1"
 #: Bits between two entries of the directory.
@@ -170,20 +171,50 @@ def unpack(content: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatrix]
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a ``tokenizers`` file, each new word once.
+    """Encodes texts with a ``tokenizers`` file, each new word and each new piece of a word once.
 
-    For tokenizers that drop white space between pieces and never join pieces across it.
+    For tokenizers that drop white space between pieces and never join pieces across it,
+    and whose added tokens are all special ones.  Few pieces make up many words, so only
+    pieces go through the merges.
     """
 
     def __init__(self, definition: str, limit: int = 1 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(definition)
+        self.normalize = tokenizer.normalizer.normalize_str
+        self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = tokenizer.model.tokenize
+        self.cut_ascii = self._ascii_pattern(json.loads(definition)["pre_tokenizer"])
+        self.pieces = Memo(self._encode_piece, 1 << 18)
         self.words: dict[str, bytes] = {}
         self.limit = limit
 
+    @staticmethod
+    def _ascii_pattern(steps: dict) -> Callable[[str], list[str]] | None:
+        """The file's own split pattern, if pieces are its matches with their bytes spelt out.
+
+        For ASCII, where Unicode versions agree and bytes spell themselves, it can be applied
+        without the library.
+        """
+        match steps.get("pretokenizers"):
+            case [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]:
+                return regex.compile(pattern).findall
+        return None
+
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = [token.id for token in self.merge(piece)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_word(self, word: str) -> bytes:
+        if self.cut_ascii and word.isascii() and word.isprintable():
+            return b"".join(map(self.pieces.__getitem__, self.cut_ascii(word)))
+        return b"".join(self.pieces[piece] for piece, _ in self.cut(word))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # Python also splits at four control characters that are no white space.
@@ -193,20 +224,15 @@ class WordTokenizer:
         if len(self.words) + len(fresh) > self.limit:  # start over rather than grow without end
             self.words.clear()
             fresh = list(set().union(*split))
-        for start in range(0, len(fresh), 10_000):
-            some = fresh[start : start + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for word, found in zip(some, encoded, strict=True):
-                self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for start in range(0, len(fresh), 1000):
+            some = fresh[start : start + 1000]
+            normal = self.normalize(" ".join(some)).split(" ")
+            if len(normal) != len(some):  # a word from an odd text holds white space
+                normal = map(self.normalize, some)
+            self.words.update(zip(some, map(self._encode_word, normal), strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One per Python worker, so that its known words serve all tasks of the worker."""
-    return WordTokenizer(definition)
-
-
 def write_tokens(
     documents: DataFrame,
     folder: str,
@@ -231,7 +257,7 @@ def write_tokens(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _tokenizer(definition.value)
+        words = lasting(WordTokenizer, definition.value)
         keys: list[int | None] = []
         texts: list[bytes] = []
         size, shard, part = 0, None, 0

@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import byte_bpe, wavelet
+from ledgerloom.llm import byte_bpe, text_units, wavelet
 from ledgerloom.llm.jobs import tokenizer_file
 
 
@@ -81,3 +81,29 @@ def test_token_files_hold_every_document_in_order(spark, documents):
         start += len(want)
     empty = wavelet.write_tokens(documents.limit(0), folder + "/empty", path, 1)
     assert wavelet.read_tokens(empty, folder + "/empty").count() == 0
+
+
+def test_word_tokenizer_equals_the_library():
+    path = tokenizer_file("word_bpe_49k.json")
+    known = Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    with open(path, encoding="utf-8") as file:
+        words = wavelet.WordTokenizer(file.read())
+    rng = np.random.default_rng(2)
+    signs = list("aBs 'tTrRe\n\t\x1c\x1f\x7f\x85\xa0 129é́Éßİ²ªµ中!?.,-“… 　K\U0001f600|<>")
+    texts = ["".join(rng.choice(signs, rng.integers(0, 16))) for _ in range(5000)]
+    texts += ["<|endoftext|> x<|startoftext|>", "it's IT'S '''s don't've 'tis", "\x1ca\nb\x1d", "z" * 3000]
+    want = [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
+    for start in range(0, len(texts), 500):
+        found = words.encode(texts[start : start + 500])
+        for text, ids, expected in zip(texts[start:], found, want[start:]):
+            assert _ids(ids) == expected, repr(text)
+
+
+def test_a_worker_keeps_the_memory_of_one_operator_only():
+    first = text_units.lasting(text_units.Memo, len)
+    assert text_units.lasting(text_units.Memo, len) is first
+    assert text_units.lasting(text_units.Memo, str) is not first
+    assert text_units.lasting(text_units.Memo, len) is not first
+    text_units.forget()
+    assert not text_units._lasting
