@@ -1,11 +1,13 @@
 """The n-gram join, the embedding forest and components against all pairs."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 
 from ledgerloom.llm import text_units,  embedding_forest, prefix_tree_join
 from ledgerloom.llm.components import components
+from ledgerloom.session import work_dir
 from tests.llm.conftest import prose
 
 
@@ -103,6 +105,20 @@ def test_large_groups_of_distinct_near_copies_keep_their_links(spark):
     assert found[:3000].sum() > 0.99 * want[:3000].sum()
 
 
+def test_stored_tables_stay_in_proportion_to_the_vectors(spark):
+    rng = np.random.default_rng(10)
+    made = rng.standard_normal((6000, 32))
+    made[3000:] = made[:3000] + 0.1 * rng.standard_normal((3000, 32))
+    folder = Path(work_dir(spark, "any")).parent
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+
+    before = size()
+    assert (_found_counts(spark, made.tolist(), 10) == _link_counts(made)).all()
+    assert size() - before < 4 * made.nbytes
+
+
 def test_trees_keep_near_vectors_together():
     rng = np.random.default_rng(6)
     points = rng.standard_normal((3000, 16))
