@@ -203,7 +203,8 @@ class SummaryTable:
         return self.read(v[-1]) if v else None
 
     def write(self, batch_id: int, summary: DataFrame) -> None:
-        summary.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.folder, f"v={batch_id}"))
+        # In as many tasks as computed it: a single one would hold the memory of all their sorts and sketches.
+        summary.write.mode("overwrite").parquet(os.path.join(self.folder, f"v={batch_id}"))
 
 
 def run_status_stream(

@@ -108,3 +108,12 @@ def test_streams_end_like_batch_reports(spark, data_dir, folder):
     heads_batch = sorted(tuple(r) for r in sequence_reports.chain_head(spark, root).collect())
     heads_live = sorted(tuple(r) for r in stream_heads.stream_chain_head(spark, root).collect())
     assert heads_live == heads_batch
+
+
+def test_status_summary_is_written_in_the_tasks_that_compute_it(spark, tmp_path):
+    table = stream_status.SummaryTable(spark, str(tmp_path / "summary"))
+    rows = spark.createDataFrame([(c, c, c, c, None, None, None, None) for c in range(40)], stream_status.SUMMARY_SCHEMA)
+    table.write(0, rows.repartition(4, "chain_id"))
+    found = table.latest()
+    assert sorted(r.chain_id for r in found.collect()) == list(range(40))
+    assert len(found.inputFiles()) > 1
