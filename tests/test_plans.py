@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgerloom.plans import delivery_reports
+from ledgerloom.sources.landing import KEYS, deliveries, read_table
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -51,3 +52,17 @@ def test_payload_scan_is_pruned(spark, small, job, absent):
 def test_extraction_has_no_python(spark, small, job):
     plan = _plan(job(spark, small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_payload_is_not_shuffled_to_choose_copies(spark, small):
+    bundles = read_table(spark, small, "bundles")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # any landing is too large for Spark to choose it
+    try:
+        for keys in (None, bundles.select(*KEYS).limit(2)):
+            found = deliveries(bundles, keys)
+            assert "Exchange hashpartitioning" not in _plan(found)
+            want = (bundles if keys is None else keys).select(*KEYS).distinct().count()
+            assert found.count() == found.select(*KEYS).distinct().count() == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
