@@ -1,10 +1,9 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
 Both tokenizers read a text as a whole (a long one in parts that start at a space, which
-no token crosses).  Where a token of each starts with a space at the same byte, both
-streams are cut: these anchors split a text into windows of about a word.  Windows repeat,
-so each worker remembers their alignments by the two runs of ids.  Inside a window, bytes
-at which both streams end a token bound groups, and tokens whose bytes overlap are linked.
+no token crosses).  Bytes at which both streams end a token bound groups, and tokens whose
+bytes overlap are linked.  Every byte at which either stream ends a token is the last one
+that some two linked tokens share, so the links of a whole text come from these bytes alone.
 
 How many texts link two ids is counted over all texts and read back by every text.  The
 most frequent pairs are sent to all tasks, up to a fixed number; links of the others are
@@ -16,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -29,15 +27,13 @@ from tiktoken import Encoding
 
 from ledgerloom.llm.byte_bpe import SPLIT_PATTERN
 from ledgerloom.llm.stored import stored
-from ledgerloom.llm.text_units import Memo, lasting, map_batches
+from ledgerloom.llm.text_units import lasting, map_batches
 
 #: Characters after which a long text is cut at the next space between two words.
 PART = 50_000
 PART_END = re.compile(r"(?<=[0-9A-Za-z]) (?=[0-9A-Za-z])")
 #: Characters encoded at a time; the libraries need about a hundred bytes for each.
 ENCODED = 200_000
-#: Ids of a window that is remembered; longer ones hardly repeat.
-REMEMBERED = 64
 #: Pairs of ids whose counts are sent to all tasks: 16 bytes each.
 SHARED_PAIRS = 2_000_000
 #: Distinct pairs that a task counts before it passes them on.
@@ -91,11 +87,10 @@ class TokenPair:
             bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in ((i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size()))
         ]
-        self.lengths = [[len(t) for t in tokens] for tokens in (self.first_bytes, self.second_bytes)]
-        self.sizes = [np.array(lengths) for lengths in self.lengths]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
+        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
         self.width = len(self.second_bytes)
-        self._known = Memo(lambda key: self._window(*key), 1 << 18)
+        # Each id in decimal with each of the characters that may follow it.
+        self.spelt = [b"%d%c" % (i, sign) for i in range(max(map(len, self.sizes))) for sign in b",|;"]
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's ids in both tokenizers, or none if their bytes differ from the text with a space before it."""
@@ -118,47 +113,31 @@ class TokenPair:
             runs = runs if all(j == raw for j in joined) else ([], [])
             yield np.array(runs[0], dtype=np.uint32), np.array(runs[1], dtype=np.uint32)
 
-    def _window(self, first: bytes, second: bytes) -> tuple[str, int, bytes]:
-        """Align two runs of ids over the same bytes: the groups as text, their number, and the linked pairs."""
-        a, b = memoryview(first).cast("I").tolist(), memoryview(second).cast("I").tolist()
-        size_a, size_b, width = self.lengths[0], self.lengths[1], self.width
-        groups, links, from_a, from_b, i, j = [], array("Q"), 0, 0, 0, 0
-        end_a, end_b = size_a[a[0]], size_b[b[0]]
-        while True:
-            links.append(a[i] * width + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                if i == len(a):
-                    return ";".join(groups), len(groups), links.tobytes()
-                from_a, from_b = i, j
-            if step_a:
-                end_a += size_a[a[i]]
-            if step_b:
-                end_b += size_b[b[j]]
-
-    def align(self, first: np.ndarray, second: np.ndarray) -> tuple[str, int, np.ndarray]:
+    def align(self, first: np.ndarray, second: np.ndarray) -> tuple[bytes, int, np.ndarray]:
         """The groups of a text as text, their number, and all linked pairs of occurrences as numbers."""
         if not len(first):
-            return "", 0, np.zeros(0, dtype=np.uint64)
-        starts = [
-            np.concatenate([[0], sizes[ids].cumsum()[:-1]]) for ids, sizes in zip((first, second), self.sizes, strict=True)
-        ]
-        marked = [np.flatnonzero(spaced[ids]) for ids, spaced in zip((first, second), self.spaced, strict=True)]
-        anchors = np.intersect1d(
-            starts[0][marked[0]], starts[1][marked[1]], assume_unique=True, return_indices=True
-        )
-        # Both streams begin at byte 0 with a space, so the first anchor is their start.
-        edges_a, edges_b = (4 * np.append(m[at], len(ids)) for m, at, ids in zip(marked, anchors[1:], (first, second), strict=True))
-        raw_a, raw_b, known = first.tobytes(), second.tobytes(), self._known
-        edges_a, edges_b = edges_a.tolist(), edges_b.tolist()
-        made = []
-        for a, next_a, b, next_b in zip(edges_a, edges_a[1:], edges_b, edges_b[1:], strict=False):
-            window = (raw_a[a:next_a], raw_b[b:next_b])
-            made.append(known[window] if next_a - a + next_b - b <= 4 * REMEMBERED else self._window(*window))
-        links = np.frombuffer(b"".join([w[2] for w in made]), dtype=np.uint64)
-        return ";".join([w[0] for w in made]), sum([w[1] for w in made]), links
+            return b"", 0, np.zeros(0, dtype=np.uint64)
+        ends_a, ends_b = (sizes[ids].cumsum() for ids, sizes in zip((first, second), self.sizes, strict=True))
+        ending = np.zeros(ends_a[-1] + 1, dtype=np.uint8)
+        ending[ends_a] = 1
+        ending[ends_b] += 2
+        ending = ending[ending > 0]
+        ends_a, ends_b, both = ending & 1, ending >> 1, ending == 3
+        # The two tokens that hold each of these bytes.
+        at_a, at_b = (np.cumsum(ends, dtype=np.int64) - ends for ends in (ends_a, ends_b))
+        links = first[at_a].astype(np.uint64) * np.uint64(self.width) + second[at_b]
+        return self._spelt_groups(first, second, at_a[both], at_b[both]), int(both.sum()), links
+
+    def _spelt_groups(self, first: np.ndarray, second: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> bytes:
+        """The ids of each group, the first stream's before the second's; given are the last places of each."""
+        before = np.append(0, last_b[:-1] + 1)
+        place_a = np.arange(len(first)) + np.repeat(before, np.diff(last_a, prepend=-1))
+        place_b = np.arange(len(second)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
+        spelt = np.empty(len(first) + len(second), dtype=np.int64)
+        spelt[place_a], spelt[place_b] = first * np.uint32(3), second * np.uint32(3)
+        spelt[place_a[last_a]] += 1
+        spelt[place_b[last_b]] += 2
+        return b"".join(map(self.spelt.__getitem__, spelt.tolist()))[:-1]
 
 
 def aligned(texts: DataFrame, key: str, text: str, byte_level: str, pieces: str) -> DataFrame:
@@ -172,7 +151,7 @@ def aligned(texts: DataFrame, key: str, text: str, byte_level: str, pieces: str)
             for first, second in both.encode([text or "" for text in rows.column(1).to_pylist()]):
                 groups, count, links = both.align(first, second)
                 pairs, times = np.unique(links, return_counts=True)
-                digest = hashlib.sha256(groups.encode()).hexdigest() if count else ""
+                digest = hashlib.sha256(groups).hexdigest() if count else ""
                 values = (len(first), len(second), count, len(links), digest, _packed(pairs), _packed(times))
                 for column, one in zip(made.values(), values, strict=True):
                     column.append(one)

@@ -1,6 +1,7 @@
 """Linked tokens of two tokenizers, compared with a search over all pairs of tokens."""
 
 import hashlib
+import sys
 from collections import Counter
 
 import pytest
@@ -102,3 +103,22 @@ def test_parts_of_a_long_text_give_the_same_ids(monkeypatch):
     (parts,) = both.encode([text])
     assert len(list(token_alignment.parts_of(text))) > 20
     assert all(len(a) and (a == b).all() for a, b in zip(whole, parts, strict=True))
+
+
+def test_a_text_is_aligned_at_once():
+    both = token_alignment.TokenPair(*map(tokenizer_file, FILES))
+    calls = []
+    for words in (10, 1000):
+        ((first, second),) = both.encode([prose(4, words)])
+        calls.append(0)
+
+        def count(frame, event, arg):
+            calls[-1] += event == "call"
+
+        sys.setprofile(count)
+        try:
+            both.align(first, second)
+        finally:
+            sys.setprofile(None)
+    # New words take no steps of their own.
+    assert calls[0] == calls[1]
