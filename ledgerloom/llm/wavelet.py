@@ -14,6 +14,7 @@ import json
 import os
 import posixpath
 import struct
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ from ledgerloom.llm.text_units import Memo, lasting, slices
 MAGIC = b"WAVELET1"
 #: Bits between two entries of the directory.
 BLOCK = 512
+#: Ids that are reordered at a time; they fit a processor's cache.
+REORDERED = 1 << 15
 
 
 class Plane:
@@ -66,9 +69,17 @@ class Plane:
         return block * BLOCK + int(np.flatnonzero(part == bit)[count - int(before[block])])
 
 
-def _zeros_first(ones: np.ndarray) -> np.ndarray:
-    """The positions of the zeros, then those of the ones; faster than two masks."""
-    return np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])
+def _zeros_first(ones: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """For a part at a time: where it lies, the places of one bit in it, and where these go.
+
+    The zeros go first, then the ones, each in their order.
+    """
+    zero, one = 0, len(ones) - int(np.count_nonzero(ones))
+    for start in range(0, len(ones), REORDERED):
+        part = slice(start, start + REORDERED)
+        low, high = np.flatnonzero(~ones[part]), np.flatnonzero(ones[part])
+        yield part, low, slice(zero, zero := zero + len(low))
+        yield part, high, slice(one, one := one + len(high))
 
 
 class WaveletMatrix:
@@ -85,7 +96,10 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             ones = (left >> level & 1).astype(bool)
             planes.append(Plane(np.packbits(ones), len(ids)))
-            left = left.take(_zeros_first(ones))
+            dealt = np.empty_like(left)
+            for part, places, target in _zeros_first(ones):
+                dealt[target] = left[part].take(places)
+            left = dealt
         return cls(planes, len(ids))
 
     def unpack(self) -> np.ndarray:
@@ -95,7 +109,8 @@ class WaveletMatrix:
             ones = plane.bits()
             ids[self.length - int(np.count_nonzero(ones)) :] |= ids.dtype.type(1 << level)
             above = np.empty_like(ids)
-            above[_zeros_first(ones)] = ids
+            for part, places, target in _zeros_first(ones):
+                above[part][places] = ids[target]
             ids = above
         return ids
 
@@ -170,6 +185,10 @@ def unpack(content: bytes) -> tuple[list[int | None], np.ndarray, WaveletMatrix]
     return known, np.frombuffer(sizes, dtype="<i8"), WaveletMatrix(bits, header["tokens"])
 
 
+#: Follows the last piece of a text.
+NO_PIECE = ("", (sys.maxsize, sys.maxsize))
+
+
 class WordTokenizer:
     """Encodes texts with a ``tokenizers`` file, each new word and each new piece of a word once.
 
@@ -186,11 +205,20 @@ class WordTokenizer:
         self.normalize = tokenizer.normalizer.normalize_str
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
-        self.cut_ascii = self._ascii_pattern(json.loads(definition)["pre_tokenizer"])
+        steps = json.loads(definition)
+        self.cut_ascii = self._ascii_pattern(steps["pre_tokenizer"]) if self._lowers_ascii(steps["normalizer"]) else None
         self.pieces = Memo(self._encode_piece, 1 << 18)
         self.words: dict[str, bytes] = {}
         self.limit = limit
 
+    @staticmethod
+    def _lowers_ascii(steps: dict) -> bool:
+        """Whether all that the file's normalizer does to a word in ASCII is to put it in lower case."""
+        match steps.get("normalizers"):
+            case [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]:
+                return True
+        return False
+
     @staticmethod
     def _ascii_pattern(steps: dict) -> Callable[[str], list[str]] | None:
         """The file's own split pattern, if pieces are its matches with their bytes spelt out.
@@ -210,10 +238,23 @@ class WordTokenizer:
         ids = [token.id for token in self.merge(piece)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _encode_word(self, word: str) -> bytes:
-        if self.cut_ascii and word.isascii() and word.isprintable():
-            return b"".join(map(self.pieces.__getitem__, self.cut_ascii(word)))
-        return b"".join(self.pieces[piece] for piece, _ in self.cut(word))
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word; all words go through the library's steps before the merges at once."""
+        normal = self.normalize(" ".join(words)).split(" ")
+        if len(normal) != len(words):  # a word from an odd text holds white space
+            for word in words:
+                yield b"".join(self.pieces[piece] for piece, _ in self.cut(self.normalize(word)))
+            return
+        cut = iter(self.cut(" ".join(normal)))
+        piece, (start, _) = next(cut, NO_PIECE)
+        end = 0
+        for word in normal:
+            end += len(word) + 1
+            ids = b""
+            while start < end:
+                ids += self.pieces[piece]
+                piece, (start, _) = next(cut, NO_PIECE)
+            yield ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -224,12 +265,17 @@ class WordTokenizer:
         if len(self.words) + len(fresh) > self.limit:  # start over rather than grow without end
             self.words.clear()
             fresh = list(set().union(*split))
-        for start in range(0, len(fresh), 1000):
-            some = fresh[start : start + 1000]
-            normal = self.normalize(" ".join(some)).split(" ")
-            if len(normal) != len(some):  # a word from an odd text holds white space
-                normal = map(self.normalize, some)
-            self.words.update(zip(some, map(self._encode_word, normal), strict=True))
+        others = fresh
+        if self.cut_ascii:
+            others, pieces = [], self.pieces.__getitem__
+            for word in fresh:
+                if word.isascii() and word.isprintable():
+                    self.words[word] = b"".join(map(pieces, self.cut_ascii(word.lower())))
+                else:
+                    others.append(word)
+        for start in range(0, len(others), 1000):
+            some = others[start : start + 1000]
+            self.words.update(zip(some, self._encode_words(some), strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 

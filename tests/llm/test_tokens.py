@@ -100,6 +100,15 @@ def test_word_tokenizer_equals_the_library():
             assert _ids(ids) == expected, repr(text)
 
 
+def test_new_words_share_the_steps_before_the_merges():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        words = wavelet.WordTokenizer(file.read())
+    calls, cut = [], words.cut
+    words.cut = lambda text: calls.append(text) or cut(text)
+    words.encode([" ".join(f"é{k}" for k in range(500))])
+    assert len(calls) == 1
+
+
 def test_a_worker_keeps_the_memory_of_one_operator_only():
     first = text_units.lasting(text_units.Memo, len)
     assert text_units.lasting(text_units.Memo, len) is first
